@@ -134,3 +134,26 @@ def active_session() -> SparkSession:
     if spark is None:
         raise RuntimeError("no active SparkSession")
     return spark
+
+
+def fit_chain(stages: list, dataset: DataFrame, checkpoint_every: int = 2):
+    """Fits ``stages`` in order, as ``Pipeline.fit`` does, and returns a PipelineModel.
+
+    Every ``checkpoint_every`` fitted estimators the intermediate frame is
+    checkpointed to the shared folder, so later fits read materialised rows
+    instead of replaying every earlier join.  Checkpoints happen at fit time
+    only; the returned model's transform stays lazy.
+    """
+    from pyspark.ml import PipelineModel
+    fitted, df, since = [], dataset, 0
+    for i, stage in enumerate(stages):
+        model = stage.fit(df) if isinstance(stage, Estimator) else stage
+        fitted.append(model)
+        if i == len(stages) - 1:
+            break
+        df = model.transform(df)
+        if isinstance(stage, Estimator):
+            since += 1
+            if since >= checkpoint_every:
+                df, since = materialise(df), 0
+    return PipelineModel(fitted)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from keelson.operators.base import FittedStage, StageEstimator, materialise
-from keelson.operators.joins import lookup_join
+from keelson.operators.joins import hot_key_hashes, lookup_join
 from keelson.operators.quantiles import cut_index, nearest_rank_cuts
 
 CATEGORICAL_META = {"categorical": True}
@@ -116,7 +116,7 @@ class DenseCodesModel(FittedStage):
         for c in self.state["columns"]:
             table = self.lookups[c]
             code = c + self.state["suffix"]
-            out = lookup_join(out, table.select(c, code, "__rows"), c, count_col="__rows").drop("__rows")
+            out = lookup_join(out, table.select(c, code), c, hot_hashes=self.state["hot"][c])
         return out
 
 
@@ -129,7 +129,8 @@ class DenseCodes(StageEstimator):
     def _fit(self, dataset: DataFrame) -> DenseCodesModel:
         lookups = {c: materialise(dense_codes(dataset, c, c + self.config["suffix"]))
                    for c in self.config["columns"]}
-        return DenseCodesModel(state=dict(self.config), lookups=lookups)
+        hot = {c: hot_key_hashes(t, c, "__rows") for c, t in lookups.items()}
+        return DenseCodesModel(state={**self.config, "hot": hot}, lookups=lookups)
 
 
 class OneHotModel(FittedStage):

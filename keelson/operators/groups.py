@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keelson.functions.names import pattern_surname, pattern_title
 from keelson.functions.titles import woman_boy_man_by_title
 from keelson.operators.base import FittedStage, StageEstimator, materialise
-from keelson.operators.joins import lookup_join
+from keelson.operators.joins import hot_key_hashes, lookup_join
 
 NO_GROUP = "noGroup"
 
@@ -59,7 +59,7 @@ def fit_ticket_first_group(train_grouped: DataFrame, id_col: str = "passenger_id
                  F.count(F.lit(1)).alias("ticket_rows")))
 
 
-def apply_ticket_repair(df: DataFrame, first: DataFrame) -> DataFrame:
+def apply_ticket_repair(df: DataFrame, first: DataFrame, hot_hashes: list = ()) -> DataFrame:
     """Ungrouped women and boys take the first training group of their ticket.
 
     Only the rows that need repair are joined, so the many grouped rows and
@@ -68,7 +68,7 @@ def apply_ticket_repair(df: DataFrame, first: DataFrame) -> DataFrame:
     needs = (F.col("title_class") != "man") & (F.col("surname_group") == NO_GROUP)
     todo = df.where(needs)
     keep = df.where(~needs)
-    fixed = (lookup_join(todo, first, "ticket", count_col="ticket_rows")
+    fixed = (lookup_join(todo, first, "ticket", hot_hashes=hot_hashes)
              .withColumn("surname_group", F.coalesce("first_group", "surname_group"))
              .drop("first_group", "ticket_rows"))
     return keep.unionByName(fixed)
@@ -93,7 +93,7 @@ class SurnameGroupsModel(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         out = apply_surname_groups(dataset, self.lookups["surname_freq"])
         if self.state.get("repair", True):
-            out = apply_ticket_repair(out, self.lookups["ticket_first_group"])
+            out = apply_ticket_repair(out, self.lookups["ticket_first_group"], self.state.get("hot", []))
         return out
 
 
@@ -108,12 +108,14 @@ class SurnameGroups(StageEstimator):
         if self.config["checkpoint"]:
             freq = materialise(freq)
         lookups = {"surname_freq": freq}
+        hot = []
         if self.config["repair"]:
             first = fit_ticket_first_group(apply_surname_groups(dataset, freq))
             if self.config["checkpoint"]:
                 first = materialise(first)
             lookups["ticket_first_group"] = first
-        return SurnameGroupsModel(state={"repair": self.config["repair"]}, lookups=lookups)
+            hot = hot_key_hashes(first, "ticket", "ticket_rows")
+        return SurnameGroupsModel(state={"repair": self.config["repair"], "hot": hot}, lookups=lookups)
 
 
 def group_fate_scores(train: DataFrame, rows: DataFrame, repair: bool = True,

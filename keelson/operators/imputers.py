@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.operators.base import FittedStage, StageEstimator, materialise
-from keelson.operators.joins import lookup_join
+from keelson.operators.joins import hot_key_hashes, lookup_join
 from keelson.operators.profile import is_numeric
 
 
@@ -41,7 +41,8 @@ def fill_constant(df: DataFrame, column: str, value) -> DataFrame:
 class GroupMedianModel(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         s = self.state
-        out = lookup_join(dataset, self.lookups["medians"], s["keys"], count_col=None)
+        out = lookup_join(dataset, self.lookups["medians"].drop("__rows"), s["keys"],
+                          hot_hashes=s.get("hot", []))
         return out.withColumn(s["column"], F.coalesce(F.col(s["column"]), F.col(s["output"])))
 
 
@@ -61,8 +62,10 @@ class GroupMedianImputer(StageEstimator):
         x = F.col(c["column"])
         x = F.when(~F.isnan(x), x)
         med = F.percentile_approx(x, 0.5, c["accuracy"]) if c["approximate"] else F.median(x)
-        table = dataset.groupBy(*c["keys"]).agg(med.cast("double").alias(c["output"]))
-        return GroupMedianModel(state=dict(c), lookups={"medians": materialise(table)})
+        table = materialise(dataset.groupBy(*c["keys"]).agg(med.cast("double").alias(c["output"]),
+                                                            F.count(F.lit(1)).alias("__rows")))
+        hot = hot_key_hashes(table, c["keys"], "__rows")
+        return GroupMedianModel(state={**c, "hot": hot}, lookups={"medians": table})
 
 
 def cohort_median(df: DataFrame, column: str, cohort) -> float | None:

@@ -34,6 +34,16 @@ def nearest_rank_cuts(df: DataFrame, col: str, probs) -> list[float]:
     return [float(row[f"c{i}"]) for i in range(len(ps)) if row[f"c{i}"] is not None]
 
 
+def nearest_rank_cuts_many(df: DataFrame, cols: list[str], probs) -> dict[str, list[float]]:
+    """``nearest_rank_cuts`` for several columns in a single aggregation."""
+    ps = _probs(probs)
+    exprs = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{c}`)").alias(f"c{j}_{i}")
+             for j, c in enumerate(cols) for i, p in enumerate(ps)]
+    row = df.agg(*exprs).collect()[0]
+    return {c: [float(row[f"c{j}_{i}"]) for i in range(len(ps)) if row[f"c{j}_{i}"] is not None]
+            for j, c in enumerate(cols)}
+
+
 def merged(edges) -> list[float]:
     """Sorted distinct edges."""
     return sorted(set(edges))

@@ -10,6 +10,7 @@ from keelson.functions.features import deck_or_missing, family_size
 from keelson.functions.names import last_name
 from keelson.operators import profile as P
 from keelson.operators.quantiles import cut_index, interpolated_quantiles
+from keelson.plans.sql import BOTH, TRAIN, TRAIN_RAW, last_name as sql_last_name
 from keelson.sources.tables import both_passengers, one_per_key, passengers, read_table
 
 LOW_CARDINALITY = ["survived", "pclass", "sex", "sibsp", "parch", "embarked"]
@@ -153,3 +154,169 @@ def approx_distinct_surnames(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.approx_count_distinct(last_name("name"), 0.01).alias("approx_surnames"),
                  F.count_distinct("passenger_id").alias("n_rows")))
 
+
+
+# ---------------------------------------------------------------- statements of the results
+
+def _union(parts):
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_COUNTS_SQL = _union(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+     f"CAST(count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c in ('age', 'fare') else ''}) AS BIGINT)"
+     f" AS n_missing, CAST(count(*) AS BIGINT) AS n_rows, "
+     f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c in ('age', 'fare') else ''}) / count(*)"
+     f" AS missing_share FROM {src}"
+     for t, src, cols in [("train", "(SELECT * FROM train_passengers QUALIFY row_number() OVER "
+                                    "(PARTITION BY passenger_id) = 1)",
+                           ["passenger_id", "survived", "pclass", "name", "sex", "age", "sibsp", "parch",
+                            "ticket", "fare", "cabin", "embarked", "recorded_at"]),
+                          ("test", "(SELECT * FROM test_passengers QUALIFY row_number() OVER "
+                                   "(PARTITION BY passenger_id) = 1)",
+                           ["passenger_id", "pclass", "name", "sex", "age", "sibsp", "parch",
+                            "ticket", "fare", "cabin", "embarked", "recorded_at"])]
+     for c in cols])
+
+VALUE_COUNTS_SQL = f"""
+WITH v AS ({_union([f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM {TRAIN} WHERE {c} IS NOT NULL"
+                    for c in LOW_CARDINALITY])})
+SELECT column_name, value, CAST(count(*) AS BIGINT) AS n,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS percent
+FROM v GROUP BY column_name, value
+"""
+
+PAIRWISE_OUTCOME_RATES_SQL = _union(
+    [f"SELECT '{a},{b}' AS pair, CAST({a} AS VARCHAR) AS value_a, CAST({b} AS VARCHAR) AS value_b, "
+     f"avg(survived) AS survival_rate, CAST(count(*) AS BIGINT) AS group_count FROM {TRAIN} "
+     f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY 1, 2, 3"
+     for i, a in enumerate(PAIR_COLUMNS) for b in PAIR_COLUMNS[i + 1:]])
+
+CLASS_COUNTS_BY_FEATURE_SQL = f"""
+WITH v AS ({_union([f"SELECT '{k}' AS feature, CAST({e} AS VARCHAR) AS level, survived FROM {TRAIN}"
+                    for k, e in [("pclass", "pclass"), ("sex", "sex"), ("sibsp", "sibsp"), ("parch", "parch"),
+                                 ("embarked", "embarked"), ("family_size", "sibsp + parch + 1")]])})
+SELECT feature, level, survived, CAST(count(*) AS BIGINT) AS n FROM v WHERE level IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+def _corr_sql(a, b):
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+            f"CASE WHEN stddev_samp({a}) FILTER (WHERE {both}) * stddev_samp({b}) FILTER (WHERE {both}) > 0 "
+            f"THEN covar_samp({a}, {b}) FILTER (WHERE {both}) / (stddev_samp({a}) FILTER (WHERE {both}) * "
+            f"stddev_samp({b}) FILTER (WHERE {both})) END AS corr, "
+            f"CAST(count(*) FILTER (WHERE {both}) AS BIGINT) AS n_pairs FROM {TRAIN}")
+
+
+CORRELATION_MATRIX_SQL = _union([_corr_sql(a, b) for a in NUMERIC_COLUMNS for b in NUMERIC_COLUMNS])
+
+RANKED_CORRELATIONS_SQL = f"""
+WITH m AS ({_union([_corr_sql(a, b) for i, a in enumerate(NUMERIC_COLUMNS) for b in NUMERIC_COLUMNS[i + 1:]])}),
+o AS (SELECT *, abs(corr) AS abs_corr,
+      list_position({NUMERIC_COLUMNS!r}::VARCHAR[], col_a) AS ia,
+      list_position({NUMERIC_COLUMNS!r}::VARCHAR[], col_b) AS ib FROM m)
+SELECT col_a, col_b, corr, abs_corr,
+       CAST(row_number() OVER (ORDER BY abs_corr DESC, ia, ib) AS BIGINT) AS rank
+FROM o WHERE corr IS NOT NULL AND abs_corr > 0.1
+"""
+
+CROSSTAB_PERCENT_SQL = f"""
+WITH r AS (SELECT CASE WHEN cabin IS NULL OR cabin = '' THEN 'M' ELSE substr(cabin, 1, 1) END AS deck,
+                  pclass FROM {BOTH}),
+c AS (SELECT deck, pclass, count(*) AS n FROM r GROUP BY 1, 2),
+g AS (SELECT d.deck, p.pclass FROM (SELECT DISTINCT deck FROM r) d,
+      (VALUES (1), (2), (3)) p(pclass))
+SELECT g.deck, CAST(g.pclass AS BIGINT) AS pclass, CAST(coalesce(c.n, 0) AS BIGINT) AS n,
+       100.0 * coalesce(c.n, 0) / sum(coalesce(c.n, 0)) OVER (PARTITION BY g.deck) AS percent
+FROM g LEFT JOIN c ON g.deck = c.deck AND g.pclass = c.pclass
+"""
+
+LEADERBOARD_SCORE_HISTOGRAM_SQL = """
+WITH b AS (SELECT CAST(round(score, 5) AS DECIMAL(12, 5)) AS s FROM leaderboard
+           WHERE score IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY submission_id) = 1),
+k AS (SELECT least(CAST(floor((s - 0.40) / 0.01) AS BIGINT) + 1, 60) AS bin FROM b
+      WHERE s >= 0.40 AND s <= 1.00),
+c AS (SELECT bin, count(*) AS n FROM k GROUP BY bin)
+SELECT g.bin, CAST(0.40 + 0.01 * (g.bin - 1) AS DOUBLE) AS lo, CAST(0.40 + 0.01 * g.bin AS DOUBLE) AS hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n,
+       coalesce(c.n, 0) / ((SELECT count(*) FROM k) * 0.01) AS density
+FROM (SELECT range AS bin FROM range(1, 61)) g LEFT JOIN c ON g.bin = c.bin
+"""
+
+FARE_MEDIAN_BY_GROUP_SQL = f"""
+SELECT pclass, parch, sibsp, median(fare) AS median_fare, CAST(count(fare) AS BIGINT) AS n_fares,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM {BOTH} GROUP BY 1, 2, 3
+"""
+
+_ALL_ROWS = ("(SELECT passenger_id, pclass, name, ticket, cabin FROM train_passengers "
+             "UNION ALL SELECT passenger_id, pclass, name, ticket, cabin FROM test_passengers)")
+
+TICKET_DISTINCT_PASSENGERS_SQL = f"""
+SELECT ticket, CAST(count(DISTINCT passenger_id) AS BIGINT) AS n_passengers,
+       CAST(count(DISTINCT {sql_last_name()}) AS BIGINT) AS n_surnames
+FROM {_ALL_ROWS} GROUP BY ticket
+"""
+
+TICKET_FIRST_CABIN_SQL = """
+SELECT ticket, arg_min(cabin, passenger_id) FILTER (WHERE cabin IS NOT NULL) AS first_cabin,
+       CAST(count(DISTINCT passenger_id) FILTER (WHERE cabin IS NOT NULL) AS BIGINT) AS n_with_cabin
+FROM train_passengers GROUP BY ticket
+"""
+
+TOP_FARES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY fare DESC, passenger_id) AS BIGINT) AS rank,
+       passenger_id, name, ticket, fare
+FROM {TRAIN} WHERE fare IS NOT NULL ORDER BY fare DESC, passenger_id LIMIT 100
+"""
+
+SHARED_TICKETS_SQL = """
+SELECT a.ticket, a.n AS n_train, b.n AS n_test FROM
+ (SELECT ticket, CAST(count(DISTINCT passenger_id) AS BIGINT) AS n FROM train_passengers GROUP BY 1) a
+ JOIN (SELECT ticket, CAST(count(DISTINCT passenger_id) AS BIGINT) AS n FROM test_passengers GROUP BY 1) b
+ ON a.ticket = b.ticket
+"""
+
+OUTCOME_EFFECT_SQL = f"""
+WITH e AS (SELECT quantile_cont(fare, [0.2, 0.4, 0.6, 0.8]) AS q FROM {TRAIN}),
+b AS (SELECT t.*, CASE WHEN fare IS NOT NULL THEN
+        CAST(len(list_filter(list_distinct(e.q), lambda x: x < fare)) AS BIGINT) END AS fare_bin
+      FROM {TRAIN} t, e)
+SELECT pclass, sex, fare_bin, avg(survived) AS survival_rate, CAST(count(*) AS BIGINT) AS n
+FROM b GROUP BY 1, 2, 3
+"""
+
+DESCRIBE_PASSENGERS_SQL = _union(
+    [f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n_count, "
+     f"CAST(count(*) - count({c}) AS BIGINT) AS n_null, avg({c}) AS mean, stddev_samp({c}) AS std, "
+     f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+     f"quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max, NULL::BIGINT AS n_unique, "
+     f"NULL::VARCHAR AS top, NULL::BIGINT AS freq FROM {TRAIN}"
+     for c in ["passenger_id", "survived", "pclass", "age", "sibsp", "parch", "fare"]] +
+    [f"SELECT '{c}', CAST(count({c}) AS BIGINT), CAST(count(*) - count({c}) AS BIGINT), NULL, NULL, NULL, "
+     f"NULL, NULL, NULL, NULL, CAST(count(DISTINCT {c}) AS BIGINT), "
+     f"(SELECT {c} FROM {TRAIN} WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1), "
+     f"(SELECT CAST(count(*) AS BIGINT) FROM {TRAIN} WHERE {c} IS NOT NULL GROUP BY {c} "
+     f"ORDER BY count(*) DESC LIMIT 1) FROM {TRAIN}"
+     for c in ["name", "sex", "ticket", "cabin", "embarked"]])
+
+SQL_ORACLES = {
+    "missing_counts": MISSING_COUNTS_SQL,
+    "value_counts": VALUE_COUNTS_SQL,
+    "pairwise_outcome_rates": PAIRWISE_OUTCOME_RATES_SQL,
+    "class_counts_by_feature": CLASS_COUNTS_BY_FEATURE_SQL,
+    "correlation_matrix": CORRELATION_MATRIX_SQL,
+    "ranked_correlations": RANKED_CORRELATIONS_SQL,
+    "crosstab_percent": CROSSTAB_PERCENT_SQL,
+    "leaderboard_score_histogram": LEADERBOARD_SCORE_HISTOGRAM_SQL,
+    "fare_median_by_group": FARE_MEDIAN_BY_GROUP_SQL,
+    "ticket_distinct_passengers": TICKET_DISTINCT_PASSENGERS_SQL,
+    "ticket_first_cabin": TICKET_FIRST_CABIN_SQL,
+    "top_fares": TOP_FARES_SQL,
+    "shared_tickets": SHARED_TICKETS_SQL,
+    "outcome_effect": OUTCOME_EFFECT_SQL,
+    "describe_passengers": DESCRIBE_PASSENGERS_SQL,
+}
