@@ -83,6 +83,7 @@ def qcut(col: str | Column, edges, prefix: str) -> dict[str, Column]:
     for e in es[1:-1]:
         above = above + F.when(x > F.lit(e), 1).otherwise(0)
     b = F.when(x.isNotNull(), above.cast("bigint"))
-    lo = F.element_at(F.array(*[F.lit(float(e)) for e in es]), (b + 1).cast("int"))
-    hi = F.element_at(F.array(*[F.lit(float(e)) for e in es]), (b + 2).cast("int"))
+    arr = F.array(*[F.lit(float(e)) for e in es])
+    lo = F.when(x.isNotNull(), F.element_at(arr, (b + 1).cast("int")))
+    hi = F.when(x.isNotNull(), F.element_at(arr, (b + 2).cast("int")))
     return {f"{prefix}_bin": b, f"{prefix}_lo": lo, f"{prefix}_hi": hi}

@@ -12,6 +12,7 @@ from keelson.operators.encoders import (DenseCodes, LevelEncoder, OneHot, Quanti
 from keelson.operators.quantiles import interpolated_quantiles, qcut
 from keelson.operators.target import (GroupOutcomeRates, apply_shared_rate, frequency,
                                       shared_key_rates)
+from keelson.plans import sql as Q
 from keelson.sources.tables import both_passengers, passengers
 
 FEATURES = ["pclass", "age", "sibsp", "parch", "fare"]
@@ -125,3 +126,122 @@ def shared_key_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     out = shared_key_features(train, test)
     return out.select("passenger_id", "family_survival_rate", "family_has_rate", "ticket_survival_rate",
                       "ticket_has_rate", "survival_rate", "survival_rate_na")
+
+
+# ---------------------------------------------------------------- statements of the results
+
+def _level_code_sql(col: str, cast: str, fill: str) -> str:
+    return f"""
+WITH l AS (SELECT {col} AS v, CAST(row_number() OVER (ORDER BY {col}) - 1 AS {cast}) AS code
+           FROM (SELECT DISTINCT {col} FROM {Q.TRAIN} WHERE {col} IS NOT NULL))
+SELECT b.passenger_id, coalesce(l.code, {fill}) AS {col}_{'categorical' if cast == 'VARCHAR' else 'numeric'}
+FROM {Q.BOTH} b LEFT JOIN l ON b.{col} = l.v
+"""
+
+
+ENCODE_CATEGORICAL_SQL = _level_code_sql("embarked", "VARCHAR", "'-1'")
+ENCODE_NUMERIC_SQL = _level_code_sql("sibsp", "BIGINT", "-1")
+
+LABEL_ENCODE_SQL = f"""
+SELECT passenger_id,
+  CASE WHEN sex IS NOT NULL THEN CAST(dense_rank() OVER (PARTITION BY sex IS NULL ORDER BY sex) - 1 AS BIGINT) END
+    AS sex_code,
+  CASE WHEN embarked IS NOT NULL THEN CAST(dense_rank() OVER (PARTITION BY embarked IS NULL ORDER BY embarked) - 1
+    AS BIGINT) END AS embarked_code,
+  CASE WHEN ticket IS NOT NULL THEN CAST(dense_rank() OVER (PARTITION BY ticket IS NULL ORDER BY ticket) - 1
+    AS BIGINT) END AS ticket_code
+FROM {Q.BOTH}
+"""
+
+ONE_HOT_ENCODE_SQL = f"""
+SELECT passenger_id,
+  CAST(pclass = 1 AS BIGINT) AS pclass_1, CAST(pclass = 2 AS BIGINT) AS pclass_2, CAST(pclass = 3 AS BIGINT) AS pclass_3,
+  CAST(sex = 'female' AS BIGINT) AS sex_1, CAST(sex = 'male' AS BIGINT) AS sex_2,
+  CAST(coalesce(embarked, 'S') = 'C' AS BIGINT) AS embarked_1, CAST(coalesce(embarked, 'S') = 'Q' AS BIGINT) AS embarked_2,
+  CAST(coalesce(embarked, 'S') = 'S' AS BIGINT) AS embarked_3
+FROM {Q.BOTH}
+"""
+
+FITTED_QUANTILE_BINS_SQL = f"""
+WITH f AS (SELECT fare, row_number() OVER (ORDER BY fare) AS r, count(*) OVER () AS n
+           FROM {Q.TRAIN} WHERE fare IS NOT NULL),
+c AS (SELECT DISTINCT f.fare AS cut FROM f, (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS p) ps
+      WHERE f.r = ceil(round(ps.p * f.n, 6)))
+SELECT b.passenger_id, CAST(CASE WHEN b.fare IS NULL THEN -1
+                                 ELSE (SELECT count(*) FROM c WHERE c.cut < b.fare) END AS BIGINT) AS fare_binned
+FROM {Q.BOTH} b
+"""
+
+
+def _qcut_sql(col: str, q: int) -> str:
+    probs = ", ".join(str(k / q) for k in range(q + 1))
+    return f"""
+{col}_e AS (SELECT list_sort(list_distinct(quantile_cont({col}, [{probs}]))) AS e FROM {Q.BOTH}),
+{col}_b AS (SELECT passenger_id, CASE WHEN {col} IS NOT NULL THEN
+              CAST(len(list_filter(e[2:len(e) - 1], lambda x: x < {col})) AS BIGINT) END AS bin, e
+            FROM {Q.BOTH}, {col}_e)"""
+
+
+QCUT_BINS_SQL = f"""
+WITH {_qcut_sql("fare", 13)}, {_qcut_sql("age", 10)}
+SELECT f.passenger_id, f.bin AS fare_bin, f.e[f.bin + 1] AS fare_lo, f.e[f.bin + 2] AS fare_hi,
+       a.bin AS age_bin, a.e[a.bin + 1] AS age_lo, a.e[a.bin + 2] AS age_hi
+FROM fare_b f JOIN age_b a ON f.passenger_id = a.passenger_id
+"""
+
+
+def _scale_sql(sd: str) -> str:
+    stats = ", ".join(f"avg({c}) AS m_{c}, {sd}({c}) AS s_{c}" for c in FEATURES)
+    cols = ", ".join(f"CASE WHEN {c} IS NULL THEN NULL WHEN s_{c} = 0 THEN 0.0 "
+                     f"ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in FEATURES)
+    return f"SELECT passenger_id, {cols} FROM {Q.BOTH}, (SELECT {stats} FROM {Q.TRAIN})"
+
+
+STANDARDISE_SQL = _scale_sql("stddev_samp")
+STANDARD_SCALE_SQL = _scale_sql("stddev_pop")
+
+GROUP_OUTCOME_RATES_SQL = f"""
+WITH r AS (SELECT *, {Q.woman_or_boy()} AS f FROM {Q.BOTH}),
+g AS (SELECT ticket, count(DISTINCT passenger_id) AS n, sum(survived) AS s, sum(f) AS c,
+             sum(CASE WHEN f = 1 THEN survived ELSE 0 END) AS cs
+      FROM r WHERE origin = 'train' GROUP BY ticket HAVING count(DISTINCT passenger_id) > 1)
+SELECT r.passenger_id, CAST(g.n AS BIGINT) AS FamilyCount_Ticket, CAST(g.s AS BIGINT) AS FamilySurvivedCount_Ticket,
+       CAST(g.c - r.f AS BIGINT) AS FamilyWomanOrBoyCount_Ticket,
+       CAST(g.cs AS BIGINT) AS FamilyWomanOrBoySurvivedCount_Ticket,
+       CASE WHEN g.n IS NULL THEN NULL WHEN g.c - r.f + 1 = 0 THEN 0.0 ELSE g.cs / (g.c - r.f + 1) END
+         AS FamilyWomanOrBoySurvivedRate_Ticket,
+       CASE WHEN g.n IS NULL THEN NULL ELSE g.s / (g.n + 1) END AS FamilySurvivedRate_Ticket
+FROM r LEFT JOIN g ON r.ticket = g.ticket
+"""
+
+SHARED_KEY_TARGET_ENCODE_SQL = f"""
+WITH r AS (SELECT *, regexp_replace(regexp_replace(split_part(split_part(name, '(', 1), ',', 1),
+                     '[!-/:-@\\[-`{{-~]', '', 'g'), '^\\s+|\\s+$', '', 'g') AS family,
+                  sibsp + parch + 1 AS family_size, count(*) OVER (PARTITION BY ticket) AS ticket_frequency
+           FROM {Q.BOTH}),
+m AS (SELECT avg(survived) AS mean_label FROM r WHERE origin = 'train'),
+fam AS (SELECT family, median(survived) AS rate FROM r WHERE origin = 'train' GROUP BY family
+        HAVING median(family_size) > 1 AND family IN (SELECT family FROM r WHERE origin = 'test')),
+tic AS (SELECT ticket, median(survived) AS rate FROM r WHERE origin = 'train' GROUP BY ticket
+        HAVING median(ticket_frequency) > 1 AND ticket IN (SELECT ticket FROM r WHERE origin = 'test')),
+x AS (SELECT r.passenger_id, coalesce(fam.rate, m.mean_label) AS family_survival_rate,
+             CAST(fam.rate IS NOT NULL AS BIGINT) AS family_has_rate,
+             coalesce(tic.rate, m.mean_label) AS ticket_survival_rate,
+             CAST(tic.rate IS NOT NULL AS BIGINT) AS ticket_has_rate
+      FROM r CROSS JOIN m LEFT JOIN fam ON r.family = fam.family LEFT JOIN tic ON r.ticket = tic.ticket)
+SELECT *, (family_survival_rate + ticket_survival_rate) / 2 AS survival_rate,
+       (family_has_rate + ticket_has_rate) / 2.0 AS survival_rate_na FROM x
+"""
+
+SQL_ORACLES = {
+    "encode_categorical": ENCODE_CATEGORICAL_SQL,
+    "encode_numeric": ENCODE_NUMERIC_SQL,
+    "label_encode": LABEL_ENCODE_SQL,
+    "one_hot_encode": ONE_HOT_ENCODE_SQL,
+    "fitted_quantile_bins": FITTED_QUANTILE_BINS_SQL,
+    "qcut_bins": QCUT_BINS_SQL,
+    "standardise": STANDARDISE_SQL,
+    "standard_scale": STANDARD_SCALE_SQL,
+    "group_outcome_rates": GROUP_OUTCOME_RATES_SQL,
+    "shared_key_target_encode": SHARED_KEY_TARGET_ENCODE_SQL,
+}

@@ -14,6 +14,7 @@ from keelson.operators.groups import (NO_GROUP, SurnameGroups, fit_group_rates,
                                       with_title_class)
 from keelson.operators.joins import lookup_join, with_group_stats
 from keelson.operators.labels import accuracy_counts, attach_answers
+from keelson.plans import sql as Q
 from keelson.sources.tables import passengers, read_table
 
 
@@ -157,3 +158,115 @@ def surname_mean_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.count(F.lit(1)).alias("group_size")))
     out = lookup_join(train.select("passenger_id", "surname"), stats, "surname", count_col="group_size")
     return out.select("passenger_id", "surname", "surname_survival", "group_size")
+
+
+# ---------------------------------------------------------------- statements of the results
+
+_GROUPS_CTE = f"""
+v AS (SELECT passenger_id, origin, ticket, sex, name, age, survived, {Q.title_class_2()} AS tc,
+             CASE WHEN {Q.title_class_2()} = 'man' THEN 'noGroup' ELSE {Q.pattern_surname()} END AS val
+      FROM {Q.BOTH}),
+freq AS (SELECT val, count(*) AS n FROM v WHERE origin = 'train' AND val IS NOT NULL GROUP BY val),
+g AS (SELECT v.*, CASE WHEN freq.n > 1 THEN v.val ELSE 'noGroup' END AS sg FROM v LEFT JOIN freq ON v.val = freq.val),
+fg AS (SELECT ticket, arg_min(sg, passenger_id) AS first_group FROM g WHERE origin = 'train' GROUP BY ticket),
+rep AS (SELECT g.*, CASE WHEN g.tc <> 'man' AND g.sg = 'noGroup' THEN coalesce(fg.first_group, 'noGroup')
+                         ELSE g.sg END AS surname_group
+        FROM g LEFT JOIN fg ON g.ticket = fg.ticket),
+rates AS (SELECT surname_group, avg(survived) AS group_rate FROM rep WHERE origin = 'train' GROUP BY 1),
+pred AS (SELECT rep.*, rates.group_rate,
+           CAST(CASE WHEN tc = 'woman' AND rates.group_rate = 0 THEN 0
+                     WHEN tc = 'boy' AND rates.group_rate = 1 THEN 1
+                     WHEN tc = 'woman' THEN 1 ELSE 0 END AS BIGINT) AS prediction
+         FROM rep LEFT JOIN rates ON rep.surname_group = rates.surname_group)"""
+
+COHORT_GROUPS_SQL = f"WITH {_GROUPS_CTE} SELECT passenger_id, tc AS title_class, sg AS surname_group FROM g"
+
+REPAIR_GROUPS_BY_TICKET_SQL = (f"WITH {_GROUPS_CTE} SELECT passenger_id, tc AS title_class, surname_group "
+                               f"FROM rep")
+
+GROUP_FATE_PREDICTIONS_SQL = (f"WITH {_GROUPS_CTE} SELECT passenger_id, tc AS title_class, surname_group, "
+                              f"group_rate, prediction FROM pred")
+
+_ANSWERS = ("(SELECT name AS a_name, CASE WHEN isnan(age) THEN NULL ELSE age END AS a_age, "
+            "survived AS a_survived FROM answer_sheet)")
+
+ANSWER_LABEL_JOIN_SQL = f"""
+SELECT t.passenger_id, t.name, t.age, a.a_survived AS survived
+FROM {Q.TEST} t LEFT JOIN {_ANSWERS} a ON t.name = a.a_name AND t.age IS NOT DISTINCT FROM a.a_age
+"""
+
+GROUP_FATE_HOLDOUT_SQL = f"""
+WITH {_GROUPS_CTE},
+lab AS (SELECT p.prediction, CAST(p.sex = 'female' AS BIGINT) AS by_sex, a.a_survived AS y
+        FROM pred p LEFT JOIN {_ANSWERS} a ON p.name = a.a_name AND p.age IS NOT DISTINCT FROM a.a_age
+        WHERE p.origin = 'test')
+SELECT 'group_fate' AS model, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE prediction = y) AS BIGINT) AS n_correct,
+       count(*) FILTER (WHERE prediction = y) / count(*) AS accuracy FROM lab
+UNION ALL
+SELECT 'by_sex', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE by_sex = y) AS BIGINT),
+       count(*) FILTER (WHERE by_sex = y) / count(*) FROM lab
+"""
+
+_RULE = (f"CASE WHEN (sex = 'female' AND coalesce(age <= 18, false)) "
+         f"OR coalesce({Q.honorific()} = 'Master', false) THEN 1 ELSE 0 END")
+
+RULE_PREDICT_SQL = f"SELECT passenger_id, CAST({_RULE} AS BIGINT) AS prediction FROM {Q.BOTH}"
+
+BASELINE_PREDICTIONS_SQL = f"""
+SELECT passenger_id, CAST(0 AS BIGINT) AS all_zero, CAST(sex = 'female' AS BIGINT) AS by_sex,
+       CAST({Q.woman_or_boy()} AS BIGINT) AS sex_or_master FROM {Q.BOTH}
+"""
+
+ACCURACY_BY_SPLIT_SQL = f"""
+WITH r AS (SELECT 'train' AS split, survived AS y, * EXCLUDE (survived) FROM {Q.TRAIN}
+           UNION ALL BY NAME
+           SELECT 'test' AS split, a.a_survived AS y, t.* FROM {Q.TEST} t
+           LEFT JOIN {_ANSWERS} a ON t.name = a.a_name AND t.age IS NOT DISTINCT FROM a.a_age),
+p AS (SELECT split, y, {_RULE} AS rule, 0 AS all_zero, CAST(sex = 'female' AS INT) AS by_sex,
+             {Q.woman_or_boy()} AS sex_or_master FROM r),
+l AS (UNPIVOT p ON rule, all_zero, by_sex, sex_or_master INTO NAME model VALUE prediction)
+SELECT model, split, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE prediction = y) AS BIGINT) AS n_correct,
+       count(*) FILTER (WHERE prediction = y) / count(*) AS accuracy
+FROM l GROUP BY model, split
+"""
+
+SURNAME_MEAN_OUTCOME_SQL = f"""
+SELECT passenger_id, {Q.pattern_surname()} AS surname,
+       CASE WHEN {Q.pattern_surname()} IS NOT NULL THEN avg(survived) OVER w END AS surname_survival,
+       CASE WHEN {Q.pattern_surname()} IS NOT NULL THEN CAST(count(*) OVER w AS BIGINT) END AS group_size
+FROM {Q.TRAIN} WINDOW w AS (PARTITION BY {Q.pattern_surname()})
+"""
+
+GROUP_FATE_REPEATED_CV_SQL = f"""
+WITH v AS (SELECT passenger_id, survived, {Q.title_class_2()} AS tc,
+                  CASE WHEN {Q.title_class_2()} = 'man' THEN 'noGroup' ELSE {Q.pattern_surname()} END AS val
+           FROM {Q.TRAIN}),
+freq AS (SELECT val, count(*) AS n FROM v WHERE val IS NOT NULL GROUP BY val),
+g AS (SELECT v.*, CASE WHEN freq.n > 1 THEN v.val ELSE 'noGroup' END AS sg FROM v LEFT JOIN freq ON v.val = freq.val),
+t AS (SELECT g.*, tr.trial, CAST(floor(10 * {Q.uniform('tr.trial')}) AS BIGINT) AS fold
+      FROM g, (SELECT range AS trial FROM range(1, 26)) tr),
+s AS (SELECT t.*, sum(survived) OVER (PARTITION BY trial, sg) - sum(survived) OVER (PARTITION BY trial, sg, fold) AS os,
+             count(*) OVER (PARTITION BY trial, sg) - count(*) OVER (PARTITION BY trial, sg, fold) AS oc FROM t),
+p AS (SELECT trial, survived, CASE WHEN oc > 0 THEN os / oc END AS rate, tc FROM s),
+q AS (SELECT trial, CAST(CASE WHEN tc = 'woman' AND rate = 0 THEN 0 WHEN tc = 'boy' AND rate = 1 THEN 1
+                             WHEN tc = 'woman' THEN 1 ELSE 0 END = survived AS INT) AS ok FROM p),
+per AS (SELECT CAST(trial AS BIGINT) AS trial, CAST(count(*) AS BIGINT) AS n_rows,
+               CAST(sum(ok) AS BIGINT) AS n_correct, sum(ok) / count(*) AS accuracy FROM q GROUP BY trial)
+SELECT * FROM per
+UNION ALL SELECT 0, CAST(sum(n_rows) AS BIGINT), CAST(sum(n_correct) AS BIGINT), avg(accuracy) FROM per
+"""
+
+SQL_ORACLES = {
+    "cohort_groups": COHORT_GROUPS_SQL,
+    "repair_groups_by_ticket": REPAIR_GROUPS_BY_TICKET_SQL,
+    "group_fate_predictions": GROUP_FATE_PREDICTIONS_SQL,
+    "answer_label_join": ANSWER_LABEL_JOIN_SQL,
+    "group_fate_holdout": GROUP_FATE_HOLDOUT_SQL,
+    "rule_predict": RULE_PREDICT_SQL,
+    "baseline_predictions": BASELINE_PREDICTIONS_SQL,
+    "accuracy_by_split": ACCURACY_BY_SPLIT_SQL,
+    "surname_mean_outcome": SURNAME_MEAN_OUTCOME_SQL,
+    "group_fate_repeated_cv": GROUP_FATE_REPEATED_CV_SQL,
+}
