@@ -119,12 +119,14 @@ class SurnameGroups(StageEstimator):
 
 
 def group_fate_scores(train: DataFrame, rows: DataFrame, repair: bool = True,
-                      checkpoint: bool = False) -> DataFrame:
+                      checkpoint: bool = True) -> DataFrame:
     """Groups fitted on ``train`` and group-fate predictions for ``rows``.
 
     Adds title_class, surname, surname_group, group_rate and prediction.
     """
     model = SurnameGroups(repair=repair, checkpoint=checkpoint).fit(train)
     rates = fit_group_rates(model.transform(train))
+    if checkpoint:
+        rates = materialise(rates)
     scored = lookup_join(model.transform(rows), rates, "surname_group", hot_values=[NO_GROUP])
     return scored.withColumn("prediction", group_fate_prediction()).drop("group_rows")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from keelson.functions.features import is_woman_or_boy
 from keelson.functions.names import honorific, pattern_surname
@@ -117,8 +118,10 @@ def group_fate_repeated_cv(spark: SparkSession, data_dir: str, trials: int = 25,
     """Repeated k-fold accuracy of the group-fate rule, every row scored once per trial.
 
     Rows are never joined to their rates one by one: they are first counted
-    per (trial, group, fold, title class, label), and the out-of-fold rate of
-    a cell is its group's trial total minus its own fold's total.
+    per (trial, group, fold, title class, label) cell, and the out-of-fold
+    rate of a cell is its group's trial total minus its own fold's total.
+    A (trial, group) holds at most folds x 3 x 2 cells, so the windows over
+    the cell table are small whatever the size of the group.
     """
     train = passengers(spark, data_dir, "train")
     grouped = SurnameGroups(repair=False, checkpoint=False).fit(train).transform(train)
@@ -127,27 +130,24 @@ def group_fate_repeated_cv(spark: SparkSession, data_dir: str, trials: int = 25,
              .withColumn("fold", F.floor(hash_uniform(F.col("trial"), "passenger_id") * folds))
              .groupBy("trial", "surname_group", "fold", "title_class", "survived")
              .agg(F.count(F.lit(1)).alias("n")))
-    fold_tot = cells.groupBy("trial", "surname_group", "fold").agg(
-        F.sum("n").alias("fn"), F.sum(F.col("n") * F.col("survived")).alias("fs"))
-    grp_tot = fold_tot.groupBy("trial", "surname_group").agg(
-        F.sum("fn").alias("gn"), F.sum("fs").alias("gs"))
-    rates = (fold_tot.join(grp_tot, ["trial", "surname_group"])
-             .withColumn("group_rate", F.try_divide((F.col("gs") - F.col("fs")).cast("double"),
-                                                    F.col("gn") - F.col("fn")))
-             .select("trial", "surname_group", "fold", "group_rate"))
-    scored = (cells.join(rates, ["trial", "surname_group", "fold"])
-              .withColumn("prediction", group_fate_prediction()))
+    grp = Window.partitionBy("trial", "surname_group")
+    fold = Window.partitionBy("trial", "surname_group", "fold")
+    pos = F.col("n") * F.col("survived")
+    rate = F.try_divide((F.sum(pos).over(grp) - F.sum(pos).over(fold)).cast("double"),
+                        F.sum("n").over(grp) - F.sum("n").over(fold))
+    scored = cells.withColumn("group_rate", rate).withColumn("prediction", group_fate_prediction())
     per_trial = (scored.groupBy("trial")
                  .agg(F.sum("n").alias("n_rows"),
                       F.sum(F.when(F.col("prediction") == F.col("survived"), F.col("n"))
                             .otherwise(0)).alias("n_correct"))
                  .withColumn("accuracy", F.col("n_correct") / F.col("n_rows")))
-    summary = per_trial.agg(F.lit(0).cast("bigint").alias("trial"), F.sum("n_rows").alias("n_rows"),
-                            F.sum("n_correct").alias("n_correct"), F.avg("accuracy").alias("accuracy"))
-    out = per_trial.select(F.col("trial").cast("bigint"), "n_rows", "n_correct", "accuracy") \
-        .unionByName(summary)
-    return out.select("trial", F.col("n_rows").cast("bigint"), F.col("n_correct").cast("bigint"),
-                      "accuracy")
+    # One row per trial: a bounded result, summarised on the driver.
+    rows = [(int(r["trial"]), int(r["n_rows"]), int(r["n_correct"]), float(r["accuracy"]))
+            for r in per_trial.collect()]
+    if rows:
+        rows.append((0, sum(r[1] for r in rows), sum(r[2] for r in rows),
+                     sum(r[3] for r in rows) / len(rows)))
+    return spark.createDataFrame(rows, "trial bigint, n_rows bigint, n_correct bigint, accuracy double")
 
 
 def surname_mean_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
