@@ -40,10 +40,10 @@ def hot_key_hashes(lookup: DataFrame, keys: str | list[str], count_col: str,
     At most ``1 / hot_share`` keys can qualify, which bounds what is collected.
     """
     ks = [keys] if isinstance(keys, str) else list(keys)
-    total = lookup.agg(F.sum(count_col).alias("t")).collect()[0]["t"] or 0
-    if total == 0:
-        return []
-    rows = (lookup.where(F.col(count_col) >= F.lit(total * hot_share))
+    # The threshold is an uncorrelated scalar subquery, so total and hot keys
+    # come from one query and the lookup's exchange is shared between them.
+    threshold = lookup.select((F.sum(count_col) * F.lit(hot_share)).alias("t")).scalar()
+    rows = (lookup.where((F.col(count_col) > 0) & (F.col(count_col) >= threshold))
             .select(key_hash(ks).alias("h")).limit(int(1 / hot_share) + 1).collect())
     return [int(r["h"]) for r in rows]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import features as X
 from keelson.functions.names import family_key, honorific
+from keelson.operators.base import materialise
 from keelson.operators.encoders import (DenseCodes, LevelEncoder, OneHot, QuantileBins,
                                         Standardise)
 from keelson.operators.quantiles import interpolated_quantiles, qcut
@@ -107,10 +108,12 @@ def shared_key_features(train: DataFrame, test: DataFrame) -> DataFrame:
     train, test = prep(train), prep(test)
     rows = train.withColumn("origin", F.lit("train")).unionByName(
         test.withColumn("origin", F.lit("test")), allowMissingColumns=True)
-    rows = frequency(rows, "ticket", "ticket_frequency")
+    # Later steps read the keyed rows several times (rates, hot keys, joins),
+    # so they are written once instead of recomputed from the raw tables.
+    rows = materialise(frequency(rows, "ticket", "ticket_frequency"))
     tr = rows.where(F.col("origin") == "train")
     te = rows.where(F.col("origin") == "test")
-    mean_label = train.agg(F.avg(F.col("survived").cast("double"))).collect()[0][0]
+    mean_label = tr.agg(F.avg(F.col("survived").cast("double"))).collect()[0][0]
     fam = shared_key_rates(tr, te, "family", "family_size")
     tic = shared_key_rates(tr, te, "ticket", "ticket_frequency")
     out = apply_shared_rate(rows, fam, "family", mean_label, "family_survival_rate", "family_has_rate")
