@@ -124,6 +124,10 @@ def group_fate_scores(train: DataFrame, rows: DataFrame, repair: bool = True,
 
     Adds title_class, surname, surname_group, group_rate and prediction.
     """
+    if checkpoint:
+        # Three fits read the training rows; they are written once, pruned to
+        # the columns the groups and rates use.
+        train = materialise(train.select("passenger_id", "name", "ticket", "survived"))
     model = SurnameGroups(repair=repair, checkpoint=checkpoint).fit(train)
     rates = fit_group_rates(model.transform(train))
     if checkpoint:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from keelson.operators.quantiles import cut_index, interpolated_quantiles_many
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
 
@@ -168,7 +170,8 @@ def gaussian_kde(values: DataFrame, col: str, by: str, grid_points: int = 200) -
     rng = v.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).collect()[0]
     lo, hi = rng["lo"], rng["hi"]
     if lo is None:
-        return spark.createDataFrame([], f"{by} bigint, grid_index bigint, x double, density double")
+        by_type = values.schema[by].dataType.simpleString()
+        return spark.createDataFrame([], f"{by} {by_type}, grid_index bigint, x double, density double")
     step = (hi - lo) / (grid_points - 1) if grid_points > 1 else 0.0
     grid = (spark.range(grid_points).select(F.col("id").alias("grid_index"))
             .withColumn("x", F.when(F.col("grid_index") == grid_points - 1, F.lit(float(hi)))
@@ -176,7 +179,8 @@ def gaussian_kde(values: DataFrame, col: str, by: str, grid_points: int = 200) -
     stats = v.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(col).alias("sd"))
     stats = stats.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     distinct = v.groupBy(by, col).agg(F.count(F.lit(1)).alias("k"))
-    z = (F.col("x") - F.col(col)) / F.col("h")
+    # A class whose values are all equal has h = 0 and no density.
+    z = F.try_divide(F.col("x") - F.col(col), F.col("h"))
     dens = (distinct.join(stats, by).crossJoin(F.broadcast(grid))
             .groupBy(by, "grid_index", "x", "n", "h")
             .agg(F.sum(F.col("k") * F.exp(-z * z / 2)).alias("__s")))
@@ -185,6 +189,50 @@ def gaussian_kde(values: DataFrame, col: str, by: str, grid_points: int = 200) -
                        .alias("density"))
 
 
+def _float_keys(df: DataFrame, keys: list[str]) -> list[str]:
+    return [k for k in keys if isinstance(df.schema[k].dataType, (T.FloatType, T.DoubleType))]
+
+
+def _quantile_bins(df: DataFrame, floats: list[str], bins: int) -> dict[str, Column]:
+    """Right-closed equal-frequency bin index per floating key (edges merged, null stays null)."""
+    if not floats:
+        return {}
+    edges = interpolated_quantiles_many(df, floats, [i / bins for i in range(1, bins)])
+    return {k: cut_index(k, edges[k]) for k in floats}
+
+
+def outcome_effect_by(df: DataFrame, keys: list[str], outcome: str, bins: int = 5,
+                      rate_col: str = "survival_rate") -> DataFrame:
+    """Mean outcome and row count per combination of ``keys`` that occurs.
+
+    Floating keys are cut into ``bins`` equal-frequency bins first (edges
+    interpolated between closest ranks, all found in one aggregation) and
+    appear as ``{key}_bin``; a null key forms its own group.
+    """
+    cuts = _quantile_bins(df, _float_keys(df, keys), bins)
+    names = [f"{k}_bin" if k in cuts else k for k in keys]
+    x = df.withColumns({f"{k}_bin": c for k, c in cuts.items()})
+    return (x.groupBy(*names)
+            .agg(F.avg(F.col(outcome).cast("double")).alias(rate_col), F.count(F.lit(1)).alias("n")))
+
+
+def single_key_outcome_effects(df: DataFrame, keys: list[str], outcome: str, bins: int = 5,
+                               rate_col: str = "survival_rate") -> DataFrame:
+    """``outcome_effect_by`` for each key alone, as one long table (feature, level).
+
+    Each row is exploded into one (feature, level) pair per key and grouped
+    once, so the table is read and shuffled once for all keys.  Levels are
+    strings; a floating key's level is its bin index.
+    """
+    cuts = _quantile_bins(df, _float_keys(df, keys), bins)
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("feature"), cuts.get(k, F.col(k)).cast("string").alias("level"))
+        for k in keys]))
+    return (df.select(F.col(outcome).cast("double").alias("__y"), pairs.alias("__p"))
+            .groupBy(F.col("__p.feature").alias("feature"), F.col("__p.level").alias("level"))
+            .agg(F.avg("__y").alias(rate_col), F.count(F.lit(1)).alias("n")))
+
+
 def describe_all(df: DataFrame) -> DataFrame:
     """Describe-all summary: moments and quartiles for numbers, top values for text."""
     fields = [f for f in df.schema.fields]

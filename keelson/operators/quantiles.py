@@ -25,6 +25,14 @@ def interpolated_quantiles(df: DataFrame, col: str, probs) -> list[float]:
     return [float(v) for v in (row["q"] or [])]
 
 
+def interpolated_quantiles_many(df: DataFrame, cols: list[str], probs) -> dict[str, list[float]]:
+    """``interpolated_quantiles`` for several columns in a single aggregation."""
+    ps = _probs(probs)
+    arr = F.array(*[F.lit(p) for p in ps])
+    row = df.agg(*[F.percentile(F.col(c), arr).alias(f"q{i}") for i, c in enumerate(cols)]).collect()[0]
+    return {c: [float(v) for v in (row[f"q{i}"] or [])] for i, c in enumerate(cols)}
+
+
 def nearest_rank_cuts(df: DataFrame, col: str, probs) -> list[float]:
     """For each p, the smallest value whose share of values at or below it is at least p."""
     ps = _probs(probs)

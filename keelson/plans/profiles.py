@@ -9,7 +9,6 @@ from pyspark.sql.window import Window
 from keelson.functions.features import deck_or_missing, family_size
 from keelson.functions.names import last_name
 from keelson.operators import profile as P
-from keelson.operators.quantiles import cut_index, interpolated_quantiles
 from keelson.plans.sql import BOTH, TRAIN, TRAIN_RAW, last_name as sql_last_name
 from keelson.sources.tables import both_passengers, one_per_key, passengers, read_table
 
@@ -59,12 +58,22 @@ def ranked_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean outcome per class, sex and fare quintile (right-closed, merged edges)."""
-    train = passengers(spark, data_dir, "train")
-    edges = interpolated_quantiles(train, "fare", [0.2, 0.4, 0.6, 0.8])
-    x = train.withColumn("fare_bin", cut_index("fare", edges))
-    return (x.groupBy("pclass", "sex", "fare_bin")
-            .agg(F.avg(F.col("survived").cast("double")).alias("survival_rate"),
-                 F.count(F.lit(1)).alias("n")))
+    return P.outcome_effect_by(passengers(spark, data_dir, "train"), ["pclass", "sex", "fare"], "survived")
+
+
+OUTCOME_EFFECT_KEYS = ["pclass", "sex", "age", "fare"]
+SINGLE_EFFECT_KEYS = ["sex", "pclass", "age", "sibsp", "parch", "fare"]
+
+
+def outcome_effect_multi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean outcome per class, sex, age quintile and fare quintile."""
+    return P.outcome_effect_by(passengers(spark, data_dir, "train"), OUTCOME_EFFECT_KEYS, "survived")
+
+
+def feature_outcome_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean outcome per level of each feature alone, ages and fares in quintiles."""
+    return P.single_key_outcome_effects(passengers(spark, data_dir, "train"), SINGLE_EFFECT_KEYS,
+                                        "survived")
 
 
 def crosstab_percent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +99,15 @@ def fare_kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.gaussian_kde(train, "fare", "survived", 200)
 
 
+def kernel_density_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age and fare densities of training and test passengers, each feature on one shared grid."""
+    rows = both_passengers(spark, data_dir).select("origin", "age", "fare")
+    parts = [P.gaussian_kde(rows.select("origin", F.col(c).alias("value")), "value", "origin", 200)
+             .select(F.lit(c).alias("feature"), "origin", "grid_index", "x", "density")
+             for c in ("age", "fare")]
+    return parts[0].unionByName(parts[1])
+
+
 def fare_median_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = both_passengers(spark, data_dir)
     return (rows.groupBy("pclass", "parch", "sibsp")
@@ -289,6 +307,62 @@ SELECT pclass, sex, fare_bin, avg(survived) AS survival_rate, CAST(count(*) AS B
 FROM b GROUP BY 1, 2, 3
 """
 
+_QUINTILES = "[0.2, 0.4, 0.6, 0.8]"
+
+
+def _bin_sql(value: str, edges: str) -> str:
+    """Number of distinct edges strictly below the value; null for a null value."""
+    return (f"CASE WHEN {value} IS NOT NULL THEN CAST(len(list_filter(list_distinct({edges}), "
+            f"lambda x: x < {value})) AS BIGINT) END")
+
+
+OUTCOME_EFFECT_MULTI_SQL = f"""
+WITH e AS (SELECT quantile_cont(age, {_QUINTILES}) AS age, quantile_cont(fare, {_QUINTILES}) AS fare
+           FROM {TRAIN}),
+b AS (SELECT t.pclass, t.sex, t.survived, {_bin_sql('t.age', 'e.age')} AS age_bin,
+             {_bin_sql('t.fare', 'e.fare')} AS fare_bin
+      FROM {TRAIN} t, e)
+SELECT pclass, sex, age_bin, fare_bin, avg(survived) AS survival_rate, CAST(count(*) AS BIGINT) AS n
+FROM b GROUP BY ALL
+"""
+
+FEATURE_OUTCOME_EFFECTS_SQL = f"""
+WITH e AS (SELECT quantile_cont(age, {_QUINTILES}) AS age, quantile_cont(fare, {_QUINTILES}) AS fare
+           FROM {TRAIN}),
+b AS (SELECT t.sex, CAST(t.pclass AS VARCHAR) AS pclass, CAST({_bin_sql('t.age', 'e.age')} AS VARCHAR) AS age,
+             CAST(t.sibsp AS VARCHAR) AS sibsp, CAST(t.parch AS VARCHAR) AS parch,
+             CAST({_bin_sql('t.fare', 'e.fare')} AS VARCHAR) AS fare, t.survived
+      FROM {TRAIN} t, e),
+l AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS level, survived FROM b"
+                          for c in ["sex", "pclass", "age", "sibsp", "parch", "fare"])})
+SELECT feature, level, avg(survived) AS survival_rate, CAST(count(*) AS BIGINT) AS n
+FROM l GROUP BY ALL
+"""
+
+
+def _kde_sql(values_sql: str, by: str, grid: int = 200) -> str:
+    """Gaussian densities per group ``grp`` of ``val`` on one grid over all values."""
+    return f"""
+WITH v AS ({values_sql}),
+r AS (SELECT min(val) AS lo, max(val) AS hi FROM v),
+g AS (SELECT CAST(i AS BIGINT) AS grid_index,
+             CASE WHEN i = {grid - 1} THEN hi ELSE lo + i * ((hi - lo) / {grid - 1}) END AS x
+      FROM range({grid}) t(i), r),
+s AS (SELECT grp, count(*) AS n, stddev_samp(val) * pow(count(*), -0.2) AS h FROM v GROUP BY grp)
+SELECT s.grp AS {by}, g.grid_index, g.x,
+       sum(exp(-pow((g.x - v.val) / s.h, 2) / 2)) / (s.n * s.h * sqrt(2 * pi())) AS density
+FROM v JOIN s ON v.grp = s.grp CROSS JOIN g
+GROUP BY s.grp, g.grid_index, g.x, s.n, s.h"""
+
+
+FARE_KERNEL_DENSITY_SQL = _kde_sql(f"SELECT survived AS grp, fare AS val FROM {TRAIN} WHERE fare IS NOT NULL",
+                                   "survived")
+
+KERNEL_DENSITY_BY_SPLIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, * FROM ("
+    + _kde_sql(f"SELECT origin AS grp, {c} AS val FROM {BOTH} WHERE {c} IS NOT NULL", "origin") + ")"
+    for c in ("age", "fare"))
+
 DESCRIBE_PASSENGERS_SQL = _union(
     [f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS n_count, "
      f"CAST(count(*) - count({c}) AS BIGINT) AS n_null, avg({c}) AS mean, stddev_samp({c}) AS std, "
@@ -318,5 +392,9 @@ SQL_ORACLES = {
     "top_fares": TOP_FARES_SQL,
     "shared_tickets": SHARED_TICKETS_SQL,
     "outcome_effect": OUTCOME_EFFECT_SQL,
+    "outcome_effect_multi": OUTCOME_EFFECT_MULTI_SQL,
+    "feature_outcome_effects": FEATURE_OUTCOME_EFFECTS_SQL,
+    "fare_kernel_density": FARE_KERNEL_DENSITY_SQL,
+    "kernel_density_by_split": KERNEL_DENSITY_BY_SPLIT_SQL,
     "describe_passengers": DESCRIBE_PASSENGERS_SQL,
 }
