@@ -10,7 +10,7 @@ from keelson.functions.names import family_key, honorific
 from keelson.operators.base import materialise
 from keelson.operators.encoders import (DenseCodes, LevelEncoder, OneHot, QuantileBins,
                                         Standardise)
-from keelson.operators.quantiles import interpolated_quantiles, qcut
+from keelson.operators.quantiles import interpolated_quantiles_many, qcut
 from keelson.operators.target import (GroupOutcomeRates, apply_shared_rate, frequency,
                                       shared_key_rates)
 from keelson.plans import sql as Q
@@ -61,9 +61,13 @@ def fitted_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qcut_columns(df: DataFrame, specs: dict[str, int]) -> DataFrame:
     """Equal-frequency right-closed bins (index, lower and upper edge) per column."""
+    probs = sorted({round(k / q, 10) for q in specs.values() for k in range(q + 1)})
+    # One aggregation finds the edges of every column at the union of their probabilities.
+    found = interpolated_quantiles_many(df, list(specs), probs)
     cols = {}
     for c, q in specs.items():
-        edges = interpolated_quantiles(df, c, [k / q for k in range(q + 1)])
+        at = dict(zip(probs, found[c]))
+        edges = [at[round(k / q, 10)] for k in range(q + 1)] if found[c] else []
         cols.update(qcut(c, edges, c))
     return df.withColumns(cols)
 

@@ -56,8 +56,8 @@ TUTORIAL_COLUMNS = ["passenger_id", "origin", "survived", "pclass", "sex", "age"
 
 def tutorial_features(train: DataFrame, test: DataFrame) -> DataFrame:
     """The tutorial's engineered table for both tables, one row per passenger."""
-    rows = materialise(stack_by_name(train, test))
-    rows = fill_age_by_sex_class(rows).drop("filled")
+    base = materialise(stack_by_name(train, test))
+    rows = fill_age_by_sex_class(base).drop("filled")
     rows = fill_fare_from_cohort(rows)
     letter = X.cabin_first_letter("cabin")
     size = X.family_size()
@@ -72,7 +72,10 @@ def tutorial_features(train: DataFrame, test: DataFrame) -> DataFrame:
     })
     rows = qcut_columns(rows, {"fare": 13, "age": 10})
     rows = frequency(rows, "ticket", "ticket_frequency")
-    enc = shared_key_features(train, test).select("passenger_id", "survival_rate", "survival_rate_na")
+    # The encoding reads the written stack rather than the raw tables again.
+    enc = shared_key_features(base.where(F.col("origin") == "train").drop("origin"),
+                              base.where(F.col("origin") == "test").drop("origin", "survived"))
+    enc = enc.select("passenger_id", "survival_rate", "survival_rate_na")
     return rows.join(enc, "passenger_id").select(*TUTORIAL_COLUMNS)
 
 
@@ -84,7 +87,10 @@ def _tutorial(spark, data_dir):
 
 def tutorial_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the tutorial feature table, writes it once and returns the written rows."""
-    return write_table(_tutorial(spark, data_dir), scratch_path(spark, "tutorial_features"))
+    train = passengers(spark, data_dir, "train")
+    test = passengers(spark, data_dir, "test")
+    # Written once as the result table; no separate checkpoint before it.
+    return write_table(tutorial_features(train, test), scratch_path(spark, "tutorial_features"))
 
 
 def forest_matrix(features: DataFrame, extra_numeric: list[str] = ()) -> tuple[DataFrame, list[str]]:

@@ -101,3 +101,26 @@ def test_approx_age_fill_keeps_known(spark, sf_dir, job):
     out = getattr(imputation, job)(spark, sf_dir)
     assert out.count() == out.select("passenger_id").distinct().count()
     assert out.where(~F.col("filled") & F.col("age").isNull()).count() == 0
+
+
+def test_tutorial_table_agrees_with_its_parts(spark, sf_dir):
+    from keelson.plans import encoding, features, imputation
+    table = models.tutorial_feature_table(spark, sf_dir).toPandas().set_index("passenger_id")
+    n_rows = passengers(spark, sf_dir, "train").count() + passengers(spark, sf_dir, "test").count()
+    assert len(table) == n_rows and table.index.is_unique
+    ages = imputation.age_fill_by_sex_class(spark, sf_dir).toPandas().set_index("passenger_id")
+    fares = imputation.cohort_fare_fill(spark, sf_dir).toPandas().set_index("passenger_id")
+    freq = features.ticket_frequency(spark, sf_dir).toPandas().set_index("passenger_id")
+    enc = encoding.shared_key_target_encode(spark, sf_dir).toPandas().set_index("passenger_id")
+    np.testing.assert_allclose(table["age"], ages.loc[table.index, "age"])
+    np.testing.assert_allclose(table["fare"], fares.loc[table.index, "fare"])
+    assert (table["ticket_frequency"] == freq.loc[table.index, "ticket_frequency"]).all()
+    for c in ["survival_rate", "survival_rate_na"]:
+        np.testing.assert_allclose(table[c], enc.loc[table.index, c])
+    assert table["embarked"].notna().all()
+    # Bins are right-closed equal-frequency bins over the filled values of both tables.
+    for col, q in [("fare", 13), ("age", 10)]:
+        v = table[col].to_numpy()
+        edges = np.unique(np.quantile(v, [k / q for k in range(q + 1)]))
+        expected = np.maximum((edges[None, :] < v[:, None]).sum(axis=1) - 1, 0)
+        assert (table[f"{col}_bin"].to_numpy() == expected).all()
