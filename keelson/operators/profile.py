@@ -74,8 +74,11 @@ def column_values(df: DataFrame, cols: list[str], keep: list[str] = (), name: st
 
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     counts = column_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy("column_name"))
-    return counts.withColumn("percent", 100.0 * F.col("n") / total)
+    # Column totals come from a grouping (one row per column), not a window
+    # over all values of a column, which one task would hold.
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("__total"))
+    return (counts.join(F.broadcast(totals), "column_name")
+            .withColumn("percent", 100.0 * F.col("n") / F.col("__total")).drop("__total"))
 
 
 def pairwise_outcome_rates(df: DataFrame, cols: list[str], label: str = "survived") -> DataFrame:
@@ -247,28 +250,33 @@ def describe_all(df: DataFrame) -> DataFrame:
             F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
             F.max(x).alias("max")).alias(c))
     for c in texts:
-        aggs.append(F.struct(F.count(c).alias("n_count"), F.count(F.when(F.col(c).isNull(), 1)).alias("n_null"),
-                             F.count_distinct(c).alias("n_unique")).alias(c))
+        aggs.append(F.struct(F.count(c).alias("n_count"),
+                             F.count(F.when(F.col(c).isNull(), 1)).alias("n_null")).alias(c))
     one = df.agg(*aggs)
     num_rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`.n_count").alias("n_count"),
                          F.col(f"`{c}`.n_null").alias("n_null"), F.col(f"`{c}`.mean").alias("mean"),
                          F.col(f"`{c}`.std").alias("std"), F.col(f"`{c}`.min").alias("min"),
                          F.col(f"`{c}`.q")[0].alias("p25"), F.col(f"`{c}`.q")[1].alias("p50"),
-                         F.col(f"`{c}`.q")[2].alias("p75"), F.col(f"`{c}`.max").alias("max"),
-                         F.lit(None).cast("bigint").alias("n_unique"))
+                         F.col(f"`{c}`.q")[2].alias("p75"), F.col(f"`{c}`.max").alias("max"))
                 for c in nums]
     txt_rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`.n_count").alias("n_count"),
                          F.col(f"`{c}`.n_null").alias("n_null"),
                          *[F.lit(None).cast("double").alias(k) for k in
-                           ("mean", "std", "min", "p25", "p50", "p75", "max")],
-                         F.col(f"`{c}`.n_unique").alias("n_unique"))
+                           ("mean", "std", "min", "p25", "p50", "p75", "max")])
                 for c in texts]
     summary = one.select(F.inline(F.array(*(num_rows + txt_rows))))
     if not texts:
-        return summary.withColumn("top", F.lit(None).cast("string")).withColumn("freq", F.lit(None).cast("bigint"))
+        return summary.withColumns({"n_unique": F.lit(None).cast("bigint"), "top": F.lit(None).cast("string"),
+                                    "freq": F.lit(None).cast("bigint")})
+    # Distinct counts and top values of all text columns come from one
+    # grouping of (column, value) pairs, instead of one distinct aggregate
+    # per column over copies of every row; the second grouping combines
+    # map-side, so a column with many values is not held by one task.
     freq = (column_values(df, texts).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("freq"))
             .groupBy("column_name")
-            .agg(F.min_by(F.struct("value", "freq"),
+            .agg(F.count(F.lit(1)).alias("n_unique"),
+                 F.min_by(F.struct("value", "freq"),
                           F.struct((-F.col("freq")).alias("nf"), F.col("value"))).alias("t"))
-            .select("column_name", F.col("t.value").alias("top"), F.col("t.freq").alias("freq")))
-    return summary.join(freq, "column_name", "left")
+            .select("column_name", "n_unique", F.col("t.value").alias("top"), F.col("t.freq").alias("freq")))
+    # One row per described column on each side.
+    return summary.join(F.broadcast(freq), "column_name", "left")
