@@ -166,7 +166,7 @@ def gaussian_kde(values: DataFrame, col: str, by: str, grid_points: int = 200) -
     """Gaussian kernel density per class on a shared equally spaced grid.
 
     Bandwidth is Scott's rule (sample deviation times n^(-1/5)).  Values are
-    first counted per distinct value, then crossed with the fixed-size grid.
+    first counted per distinct value, then paired with every grid point.
     """
     spark = values.sparkSession
     v = values.where(F.col(col).isNotNull())
@@ -176,15 +176,18 @@ def gaussian_kde(values: DataFrame, col: str, by: str, grid_points: int = 200) -
         by_type = values.schema[by].dataType.simpleString()
         return spark.createDataFrame([], f"{by} {by_type}, grid_index bigint, x double, density double")
     step = (hi - lo) / (grid_points - 1) if grid_points > 1 else 0.0
-    grid = (spark.range(grid_points).select(F.col("id").alias("grid_index"))
-            .withColumn("x", F.when(F.col("grid_index") == grid_points - 1, F.lit(float(hi)))
-                        .otherwise(F.lit(float(lo)) + F.col("grid_index") * F.lit(step))))
     stats = v.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(col).alias("sd"))
     stats = stats.withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     distinct = v.groupBy(by, col).agg(F.count(F.lit(1)).alias("k"))
+    # Each distinct value is paired with the fixed grid by exploding the grid
+    # indices in place (no join); the sum over values combines map-side.
+    g = F.col("grid_index")
+    x = F.when(g == grid_points - 1, F.lit(float(hi))).otherwise(F.lit(float(lo)) + g * F.lit(step))
     # A class whose values are all equal has h = 0 and no density.
     z = F.try_divide(F.col("x") - F.col(col), F.col("h"))
-    dens = (distinct.join(stats, by).crossJoin(F.broadcast(grid))
+    dens = (distinct.join(stats, by)
+            .withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1)).cast("array<bigint>")))
+            .withColumn("x", x)
             .groupBy(by, "grid_index", "x", "n", "h")
             .agg(F.sum(F.col("k") * F.exp(-z * z / 2)).alias("__s")))
     return dens.select(F.col(by), "grid_index", "x",

@@ -80,10 +80,10 @@ def crosstab_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers per deck and class with percent within deck, empty cells zero-filled."""
     rows = both_passengers(spark, data_dir).select(deck_or_missing("cabin").alias("deck"), "pclass")
     counts = rows.groupBy("deck", "pclass").agg(F.count(F.lit(1)).alias("n"))
-    decks = counts.select("deck").distinct()
-    classes = spark.createDataFrame([(1,), (2,), (3,)], "pclass bigint")
-    # Decks are first characters of a cabin, a small bounded set.
-    grid = decks.crossJoin(F.broadcast(classes))
+    # Every deck seen is paired with the three classes in place, so empty
+    # cells appear with a zero count.
+    grid = counts.select("deck").distinct().withColumn(
+        "pclass", F.explode(F.array(*[F.lit(c).cast("bigint") for c in (1, 2, 3)])))
     out = grid.join(counts, ["deck", "pclass"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
     deck_total = F.sum("n").over(Window.partitionBy("deck"))
     return out.withColumn("percent", 100.0 * F.col("n") / deck_total)
