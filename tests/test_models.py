@@ -124,3 +124,41 @@ def test_tutorial_table_agrees_with_its_parts(spark, sf_dir):
         edges = np.unique(np.quantile(v, [k / q for k in range(q + 1)]))
         expected = np.maximum((edges[None, :] < v[:, None]).sum(axis=1) - 1, 0)
         assert (table[f"{col}_bin"].to_numpy() == expected).all()
+
+
+def test_mean_roc_matches_brute_force(spark, sf_dir):
+    from keelson.plans.evaluation import mean_roc, roc_auc, roc_curve
+    got = mean_roc(spark, sf_dir).orderBy("grid_index").toPandas()
+    pts = roc_curve(spark, sf_dir).toPandas().dropna(subset=["fpr"])
+    aucs = roc_auc(spark, sf_dir).toPandas()["auc"].dropna().to_numpy()
+    xs = np.arange(100) / 99
+    curves = []
+    for _, p in pts.groupby("fold"):
+        f, t = p["fpr"].to_numpy(), p["tpr"].to_numpy()
+        ys = []
+        for x in xs:
+            if (f == x).any():
+                ys.append(t[f == x].max())
+                continue
+            below = sorted(zip(f[f < x], t[f < x]))
+            above = sorted(zip(f[f > x], t[f > x]))
+            lo, hi = (below[-1] if below else None), (above[0] if above else None)
+            if hi is None:
+                ys.append(lo[1])
+            elif lo is None:
+                ys.append(hi[1])
+            else:
+                ys.append(lo[1] + (hi[1] - lo[1]) * (x - lo[0]) / (hi[0] - lo[0]))
+        ys[0] = 0.0
+        curves.append(ys)
+    curves = np.array(curves)
+    mean = curves.mean(axis=0)
+    mean[-1] = 1.0
+    std = curves.std(axis=0)
+    np.testing.assert_allclose(got["fpr"], xs, atol=1e-12)
+    np.testing.assert_allclose(got["mean_tpr"], mean, atol=1e-9)
+    np.testing.assert_allclose(got["std_tpr"], std, atol=1e-9)
+    np.testing.assert_allclose(got["lower"], np.maximum(mean - std, 0), atol=1e-9)
+    np.testing.assert_allclose(got["upper"], np.minimum(mean + std, 1), atol=1e-9)
+    np.testing.assert_allclose(got["mean_auc"], np.trapezoid(mean, xs), atol=1e-9)
+    np.testing.assert_allclose(got["std_auc"], aucs.std(), atol=1e-9)
