@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.graph import connected_components
@@ -211,3 +211,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document with its group of near-duplicates, by shingles of four words."""
     return near_duplicates(docs, words=4).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of near-duplicates; rows without id or words all stay.
+
+    Of rows with equal id, one stays.
+    """
+    flags = (near_duplicates(docs, words, percent).where("id IS NOT NULL").groupBy(F.col("id").alias("_id"))
+             .agg(F.bool_or("kept").alias("_kept"), F.bool_or(F.col("set").isNotNull()).alias("_worded")))
+    first = F.row_number().over(Window.partitionBy("_id").orderBy(F.lit(1)))
+    named = (docs.join(flags, F.col("doc_id") == F.col("_id")).where("_kept").withColumn("_place", first)
+             .where("_place = 1 OR NOT _worded"))
+    return named.select(*docs.columns).union(docs.where("doc_id IS NULL"))
