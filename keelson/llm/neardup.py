@@ -8,9 +8,9 @@ are candidates, so those above the similarity threshold are missed with a chance
 less than one in ten thousand.
 
 Texts with equal shingle sets are one node.  Inside a band's bucket, every node is first
-compared with the most central one only.  What that leaves apart is compared across the
-groups found so far, for nodes that can still reach the threshold: most of a text's
-shingles must occur in another text as well.  Pairs pass a likelihood estimate of their
+compared with the most central one only.  Nodes left apart can still reach the threshold if
+most of their shingles occur in another text as well.  These are compared with the node that
+has the fewest shingles of its own, and at last across the groups found so far.  Pairs pass a likelihood estimate of their
 similarity from both sketches before their full sets are compared.
 """
 
@@ -33,6 +33,8 @@ STEP = 1.01
 RATE = 20.0
 # Estimates within five standard errors of the threshold go on to the full comparison.
 ESTIMATE_SLACK = 0.2
+# A shingle in at most so many of the nodes left apart is rare, and pairs that share it are formed.
+RARE = 10
 
 _random = np.random.default_rng(20240607)
 _FACTORS = _random.integers(0, 1 << 32, REGISTERS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -137,17 +139,21 @@ def _central_pairs(members: DataFrame, work: Workspace) -> DataFrame:
     return members.join(leaders, "bucket").where("node != b").select(F.col("node").alias("a"), "b").distinct()
 
 
-def _cross_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Pairs of a bucket's nodes from different groups that could still reach the threshold.
+def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members with the group found for each node so far; a node without links is its own."""
+    return members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
-    The largest group of a bucket is never paired with itself, and a node takes part only
-    with as many shingles as it has in common with any other node of mixed buckets.
+
+def _able(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Members of buckets with several groups that could still reach the threshold with another node.
+
+    ``common`` counts the shingles that a node shares with any other node of such buckets, and
+    ``popular`` those of them that are not rare.  The second table has the rare ones of each node.
     """
-    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = work.save(placed.select("bucket", "node", "n_shingles", "component"), "placed")
+    placed = work.save(_grouped(members, groups).select("bucket", "node", "n_shingles", "component"), "placed")
     mixed = work.save(placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                       .where("low != high").select("bucket"), "mixed-buckets")
-    rest = work.save(placed.join(mixed, "bucket"), "mixed")
+    rest = work.save(placed.join(mixed, "bucket").drop("component"), "mixed")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,17 +164,48 @@ def _cross_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent
 
     shingles = work.save(sets.join(rest.select("node").distinct(), "node").mapInArrow(rows, "node long, shingle long"),
                          "mixed-shingles")
-    shared = work.save(shingles.groupBy("shingle").count().where("count > 1").select("shingle"), "shared-shingles")
-    common = work.save(shingles.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("common")), "common")
+    shared = work.save(shingles.groupBy("shingle").agg(F.count("*").alias("nodes")).where("nodes > 1"), "shared-shingles")
+    found = work.save(shingles.join(shared, "shingle"), "found-shingles")
+    common = work.save(found.groupBy("node").agg(F.count("*").alias("common"),
+                                                 F.count_if(F.col("nodes") > RARE).alias("popular")), "common")
     able = work.save(rest.join(common, "node").where(F.col("common") * 100 >= F.col("n_shingles") * percent), "able")
+    return able, found.where(F.col("nodes") <= RARE).select("node", "shingle")
+
+
+def _plain_pairs(able: DataFrame, work: Workspace) -> DataFrame:
+    """Each node with the one in its bucket that has the fewest shingles of its own."""
+    rank = F.struct((F.col("common") / F.col("n_shingles")).alias("share"), "common", (-F.col("node")).alias("minus"))
+    plain = work.save(able.groupBy("bucket").agg(F.max(rank).alias("top"))
+                      .select("bucket", (-F.col("top.minus")).alias("b")), "plain-nodes")
+    return able.join(plain, "bucket").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+
+
+def _cross_pairs(able: DataFrame, rare: DataFrame, groups: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    """Pairs of nodes from different groups that share enough shingles, or may do so.
+
+    Pairs that share rare shingles are counted out; no rare shingle forms many.  Other pairs
+    have popular shingles in common at most, which rules out most of them by their counts alone.
+    They are formed inside buckets, whose largest group is never paired with itself.
+    """
+    able = work.save(_grouped(able, groups), "able-groups")
+    nodes = work.save(able.select("node", "component", "n_shingles", "popular").distinct(), "able-nodes")
+    rare = work.save(rare.join(nodes, "node"), "rare-shingles")
+    enough = lambda shared: shared * (100 + percent) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * percent
+    apart = F.col("x.component") != F.col("y.component")
+    popular = F.least("x.popular", "y.popular")
+    by_rare = (rare.alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & apart
+                                    & (F.col("x.node") < F.col("y.node")))
+               .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+               .agg(F.count("*").alias("shared"), F.first(popular).alias("popular"),
+                    F.first(F.col("x.n_shingles") + F.col("y.n_shingles")).alias("both"))
+               .where((F.col("shared") + F.col("popular")) * (100 + percent) >= F.col("both") * percent).select("a", "b"))
     counts = able.groupBy("bucket", "component").count()
     largest = work.save(counts.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component"))
                                                      .alias("largest")), "largest-groups")
     few = work.save(able.join(largest, "bucket").where("component != largest"), "smaller-groups")
-    x, y = few.alias("x"), able.alias("y")
-    reach = F.least("x.common", "y.common") * (100 + percent) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * percent
-    return (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & reach)
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+    by_popular = (few.alias("x").join(able.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & apart & enough(popular))
+                  .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")))
+    return by_rare.union(by_popular).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -197,9 +234,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     sets = work.save(_full_sets(texts.join(wanted, "id", "left_semi"), words), "sets")
     links = work.save(_confirmed(_central_pairs(members, work), nodes, sets, percent), "links")
     groups = connected_components(links, work)
-    more = work.save(_confirmed(_cross_pairs(members, groups, sets, percent, work), nodes, sets, percent), "more-links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more), Workspace(docs.sparkSession, "near-duplicates"))
+    able, rare = _able(members, groups, sets, percent, work)
+    if not able.isEmpty():
+        again = Workspace(docs.sparkSession, "near-duplicates")
+        links = again.save(links.union(_confirmed(_plain_pairs(able, work), nodes, sets, percent)), "links")
+        groups = connected_components(links, again)
+        more = again.save(_confirmed(_cross_pairs(able, rare, groups, percent, work), nodes, sets, percent), "more-links")
+        if not more.isEmpty():
+            groups = connected_components(links.union(more), Workspace(docs.sparkSession, "near-duplicates"))
     named = work.save(nodes.join(groups, "node", "left").select("set", F.coalesce("component", "node")
                                                                 .alias("component_id")), "components")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
