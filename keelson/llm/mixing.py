@@ -49,23 +49,29 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
             .select("source_key", "source_size", "weight", "target", "fair_level", "n_buckets"))
 
 
-def _with_served(docs: DataFrame, targets: DataFrame, work: Workspace, seed: int) -> DataFrame:
-    """Append ``served``: words of the source up to and including the row, in shuffled order.
+def _placed(rows: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Append the source's target and the row's range in the shuffled order of its source.
 
-    A source is cut into as many ranges of the shuffled order as the square root of
-    its row count.  Running totals within ranges and over ranges then both stay
-    short, however many rows one source holds.
+    A source is cut into as many ranges as the square root of its row count.  Running
+    totals within ranges and over ranges then both stay short, however many rows one
+    source holds.
     """
     order = F.xxhash64(F.lit(seed), "_id")
     unit = F.shiftrightunsigned(order, 11).cast("double") / float(1 << 53)
-    placed = (docs.withColumn("_order", order)
-              .join(targets, docs["_source"].eqNullSafe(targets["source_key"])).drop("source_key")
-              .withColumn("_bucket", F.floor(unit * F.col("n_buckets"))))
+    return (rows.withColumn("_order", order)
+            .join(targets, rows["_source"].eqNullSafe(targets["source_key"])).drop("source_key")
+            .withColumn("_bucket", F.floor(unit * F.col("n_buckets"))))
+
+
+def _range_starts(placed: DataFrame) -> DataFrame:
+    """Words that each source has served before each of its ranges."""
     before = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = work.save(placed.groupBy(F.col("_source").alias("_s"), F.col("_bucket").alias("_b"))
-                       .agg(F.sum("size").alias("_total"))
-                       .select("_s", "_b", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before")),
-                       "bucket-starts")
+    return (placed.groupBy(F.col("_source").alias("_s"), F.col("_bucket").alias("_b")).agg(F.sum("size").alias("_total"))
+            .select("_s", "_b", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before")))
+
+
+def _with_served(placed: DataFrame, starts: DataFrame) -> DataFrame:
+    """Append ``served``: words of the source up to and including the row, in shuffled order."""
     within = (Window.partitionBy("_source", "_bucket").orderBy("_order", "_id", "size")
               .rowsBetween(Window.unboundedPreceding, 0))
     return (placed.join(starts, placed["_source"].eqNullSafe(starts["_s"]) & (F.col("_bucket") == F.col("_b")))
@@ -121,10 +127,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     work = Workspace(docs.sparkSession, "mix")
     rows = docs.select(F.struct(*kept).alias("_row"), F.col(id_col).alias("_id"), F.col(source_col).alias("_source"),
                        F.col("size"))
-    sizes = rows.groupBy(F.col("_source").alias("source_key")).agg(F.sum("size").alias("source_size"),
+    narrow = work.save(rows.drop("_row"), "sizes")
+    sizes = narrow.groupBy(F.col("_source").alias("source_key")).agg(F.sum("size").alias("source_size"),
                                                                    F.count("*").alias("n_docs"))
     targets = work.save(source_targets(sizes, max_repeats), "targets")
-    served = work.save(_with_served(rows, targets, work, seed), "served")
+    starts = work.save(_range_starts(_placed(narrow, targets, seed)), "range-starts")
+    served = work.save(_with_served(_placed(narrow, targets, seed), starts), "served")
     in_turn = (F.col("finish") - F.col("size") / F.col("weight")) <= F.col("fair_level")
     copies = (served.where("size > 0")
               .select("_id", "size", "weight", "fair_level", F.explode(_finish_times(max_repeats)).alias("finish"))
@@ -133,7 +141,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     last = F.lit(_last_finish(copies, budget, work))
     n_taken = F.size(F.filter(_finish_times(max_repeats), lambda t: (t <= last) & (
         t - F.col("size") / F.col("weight") <= F.col("fair_level"))))
-    return (served.withColumn("copies", F.when(F.col("size") == 0, F.least(n_taken, F.lit(1))).otherwise(n_taken))
+    return (_with_served(_placed(rows, targets, seed), starts)
+            .withColumn("copies", F.when(F.col("size") == 0, F.least(n_taken, F.lit(1))).otherwise(n_taken))
             .withColumn("taken", F.col("size") * F.col("copies")).select("_row.*", *added))
 
 

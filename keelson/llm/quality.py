@@ -75,7 +75,8 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, n_features: int,
     n, top = len(features), max(1, int(grades.max(initial=1)))
     if not n:
         return GradeModel(np.zeros(n_features, np.float32), np.full(top, -20.0))
-    rows, cols = np.repeat(np.arange(n), [len(f) for f in features]), np.concatenate(features)
+    rows = np.repeat(np.arange(n, dtype=np.int32), [len(f) for f in features])
+    cols = np.concatenate(features)
     common = np.bincount(cols, minlength=n_features)
     above = np.array([(grades > k).mean() for k in range(top)]).clip(1e-3, 1 - 1e-3)
     cuts = ahead_cuts = -np.log(above / (1 - above))
@@ -91,10 +92,11 @@ def fit_grades(features: list[np.ndarray], grades: np.ndarray, n_features: int,
     d_below, d_upper = slopes(np.zeros(n), cuts)
     first = np.abs(np.bincount(cols, (d_upper - d_below)[rows], minlength=n_features))
     known = np.flatnonzero((common >= 3) & (first > SCREEN * np.sqrt(common)))
-    place = np.full(n_features, -1)
+    place = np.full(n_features, -1, np.int32)
     place[known] = np.arange(len(known))
     kept = place[cols] >= 0
     rows, cols = rows[kept], place[cols[kept]]
+    del kept, place
     size = np.bincount(rows, minlength=n) + 1.0
     rate = 2.0 * n / np.maximum(np.bincount(cols, size[rows], minlength=len(known)), 1.0)
     rate_cuts = 2.0 * n / size.sum()
@@ -135,7 +137,7 @@ def train(docs: DataFrame, ratings: DataFrame, max_rows: int = MAX_TRAINING_ROWS
     table = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .select("doc_id", F.col("grade").cast("int"), "text")
              .mapInArrow(features, "doc_id long, grade int, features binary").toArrow().sort_by("doc_id"))
-    return fit_grades([np.frombuffer(f.as_py(), np.int32) for f in table.column("features")],
+    return fit_grades([np.frombuffer(f.as_buffer(), np.int32) for f in table.column("features")],
                       table.column("grade").to_numpy(), 1 << FEATURE_BITS)
 
 
