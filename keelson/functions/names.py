@@ -41,7 +41,7 @@ def pattern_title(name: str | Column) -> Column:
 def pattern_surname(name: str | Column) -> Column:
     """All text before the last comma; null without a comma."""
     n = _c(name)
-    return F.when(F.instr(n, ",") > 0, F.regexp_extract(n, r"^(.*),", 1))
+    return F.when(F.instr(n, ",") > 0, n.substr(F.lit(1), F.length(n) - F.length(F.substring_index(n, ",", -1)) - 1))
 
 
 def family_key(name: str | Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from keelson.operators.base import FittedStage, StageEstimator, materialise
 from keelson.operators.joins import hot_key_hashes, lookup_join
+from keelson.operators.quantiles import interpolated_quantiles_many
 from keelson.operators.profile import is_numeric
 
 
@@ -70,5 +71,4 @@ class GroupMedianImputer(StageEstimator):
 
 def cohort_median(df: DataFrame, column: str, cohort) -> float | None:
     """Median of ``column`` over the rows matching the ``cohort`` predicate."""
-    row = df.where(cohort).agg(F.median(F.col(column)).alias("m")).collect()[0]
-    return row["m"]
+    return next(iter(interpolated_quantiles_many(df.where(cohort), [column], [0.5])[column]), None)

@@ -244,13 +244,14 @@ def describe_all(df: DataFrame) -> DataFrame:
     fields = [f for f in df.schema.fields]
     nums = [f.name for f in fields if is_numeric(f.dataType)]
     texts = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
+    quartiles = interpolated_quantiles_many(df, nums, [0.25, 0.5, 0.75]) if nums else {}
     aggs = []
     for c in nums:
         x = F.col(c).cast("double")
         aggs.append(F.struct(
             F.count(x).alias("n_count"), F.count(F.when(x.isNull(), 1)).alias("n_null"),
             F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+            F.array(*[F.lit(v) for v in quartiles[c] or [None] * 3]).cast("array<double>").alias("q"),
             F.max(x).alias("max")).alias(c))
     for c in texts:
         aggs.append(F.struct(F.count(c).alias("n_count"),
@@ -282,4 +283,6 @@ def describe_all(df: DataFrame) -> DataFrame:
                           F.struct((-F.col("freq")).alias("nf"), F.col("value"))).alias("t"))
             .select("column_name", "n_unique", F.col("t.value").alias("top"), F.col("t.freq").alias("freq")))
     # One row per described column on each side.
-    return summary.join(F.broadcast(freq), "column_name", "left")
+    # A text column without values has no row in ``freq``, and no distinct value.
+    none = F.when(F.col("column_name").isin(texts), F.lit(0))
+    return summary.join(F.broadcast(freq), "column_name", "left").withColumn("n_unique", F.coalesce("n_unique", none))

@@ -1,55 +1,81 @@
 """Quantiles, cut points and bin indices.
 
-Exact quantiles use Spark's ``percentile`` family, whose buffer counts each
-distinct value once and merges partial buffers, so memory grows with the
-number of distinct values rather than rows.  The cut points found are few
-and are inlined into later expressions as literals.
+Exact quantiles are the values at certain ranks of the sorted column.  Distinct
+values are counted, cut into sorted ranges over the cluster, and only the ranges
+that hold a wanted rank are summed by value, so no task holds all values.  Ranks
+are computed as fractions of integers, without rounding.  The cut points found are
+few and are inlined into later expressions as literals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from fractions import Fraction
+from math import ceil, floor
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.operators.base import materialise
 
-def _probs(probs):
-    # Probabilities are rounded to 10 places so that values such as
-    # 0.7000000000000001 select the same rank as 0.7.
-    return [round(float(p), 10) for p in probs]
 
+def exact(p) -> Fraction:
+    """The simple fraction that a probability stands for, such as 7/10 for 0.7000000000000001."""
+    return Fraction(p).limit_denominator(1_000_000)
 
-def interpolated_quantiles(df: DataFrame, col: str, probs) -> list[float]:
-    """Quantiles at position p*(n-1), interpolated linearly; [] when no values."""
-    ps = _probs(probs)
-    row = df.agg(F.percentile(F.col(col), F.array(*[F.lit(p) for p in ps])).alias("q")).collect()[0]
-    return [float(v) for v in (row["q"] or [])]
 
+def values_at_ranks(df: DataFrame, cols: list[str], ranks_for: Callable[[int], list[int]]) -> dict[str, tuple[int, dict]]:
+    """For each column its number n of non-null values, and the value at each rank of ``ranks_for(n)``.
 
-def interpolated_quantiles_many(df: DataFrame, cols: list[str], probs) -> dict[str, list[float]]:
-    """``interpolated_quantiles`` for several columns in a single aggregation."""
-    ps = _probs(probs)
-    arr = F.array(*[F.lit(p) for p in ps])
-    row = df.agg(*[F.percentile(F.col(c), arr).alias(f"q{i}") for i, c in enumerate(cols)]).collect()[0]
-    return {c: [float(v) for v in (row[f"q{i}"] or [])] for i, c in enumerate(cols)}
+    Ranks count from 0 in ascending order.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])
+    counts = (df.select(F.inline(pairs)).where("value IS NOT NULL").groupBy("column", "value")
+              .agg(F.count("*").alias("rows")))
+    ranged = materialise(counts.repartitionByRange("column", "value").withColumn("part", F.spark_partition_id()))
+    totals = ranged.groupBy("column", "part").agg(F.sum("rows").alias("rows")).orderBy("column", "part").collect()
+    sizes = {c: sum(r["rows"] for r in totals if r["column"] == c) for c in cols}
+    wanted = {c: sorted(set(ranks_for(n))) if n else [] for c, n in sizes.items()}
+    passed = dict.fromkeys(cols, 0)
+    found: dict[str, dict] = {c: {} for c in cols}
+    picks = []
+    for column, part, rows in totals:
+        start, passed[column] = passed[column], passed[column] + rows
+        picks += [(column, part, rank, rank - start) for rank in wanted[column] if start <= rank < passed[column]]
+    if picks:
+        picked = df.sparkSession.createDataFrame(picks, "column string, part int, rank long, place long")
+        running = F.sum("rows").over(Window.partitionBy("column", "part").orderBy("value"))
+        held = (ranged.join(F.broadcast(picked.select("column", "part").distinct()), ["column", "part"], "left_semi")
+                .withColumn("end", running))
+        inside = (F.col("place") < F.col("end")) & (F.col("place") >= F.col("end") - F.col("rows"))
+        for row in held.join(F.broadcast(picked), ["column", "part"]).where(inside).select("column", "rank", "value").collect():
+            found[row["column"]][row["rank"]] = row["value"]
+    return {c: (sizes[c], found[c]) for c in cols}
 
 
-def nearest_rank_cuts(df: DataFrame, col: str, probs) -> list[float]:
-    """For each p, the smallest value whose share of values at or below it is at least p."""
-    ps = _probs(probs)
-    exprs = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)").alias(f"c{i}")
-             for i, p in enumerate(ps)]
-    row = df.where(F.col(col).isNotNull()).agg(*exprs).collect()[0]
-    return [float(row[f"c{i}"]) for i in range(len(ps)) if row[f"c{i}"] is not None]
+def interpolated_quantiles_many(df: DataFrame, cols: list[str], probs) -> dict[str, list[float]]:
+    """Quantiles of each column at position p*(n-1), interpolated linearly; [] when it has no values."""
+    ps = [exact(p) for p in probs]
+    near = lambda n: [r for p in ps for r in (floor(p * (n - 1)), ceil(p * (n - 1)))]
+    out = {}
+    for c, (n, at) in values_at_ranks(df, cols, near).items():
+        places = [p * (n - 1) for p in ps] if n else []
+        out[c] = [at[floor(x)] + (at[ceil(x)] - at[floor(x)]) * float(x - floor(x)) if x.denominator > 1 else at[int(x)]
+                  for x in places]
+    return out
 
 
 def nearest_rank_cuts_many(df: DataFrame, cols: list[str], probs) -> dict[str, list[float]]:
-    """``nearest_rank_cuts`` for several columns in a single aggregation."""
-    ps = _probs(probs)
-    exprs = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{c}`)").alias(f"c{j}_{i}")
-             for j, c in enumerate(cols) for i, p in enumerate(ps)]
-    row = df.agg(*exprs).collect()[0]
-    return {c: [float(row[f"c{j}_{i}"]) for i in range(len(ps)) if row[f"c{j}_{i}"] is not None]
-            for j, c in enumerate(cols)}
+    """For each column and p, the smallest value whose share of values at or below it is at least p."""
+    ps = [exact(p) for p in probs]
+    rank = lambda p, n: max(0, ceil(p * n) - 1)
+    return {c: [at[rank(p, n)] for p in ps] if n else []
+            for c, (n, at) in values_at_ranks(df, cols, lambda n: [rank(p, n) for p in ps]).items()}
+
+
+def nearest_rank_cuts(df: DataFrame, col: str, probs) -> list[float]:
+    """``nearest_rank_cuts_many`` of one column."""
+    return nearest_rank_cuts_many(df, [col], probs)[col]
 
 
 def merged(edges) -> list[float]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,13 +63,13 @@ def fitted_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qcut_columns(df: DataFrame, specs: dict[str, int]) -> DataFrame:
     """Equal-frequency right-closed bins (index, lower and upper edge) per column."""
-    probs = sorted({round(k / q, 10) for q in specs.values() for k in range(q + 1)})
+    probs = sorted({Fraction(k, q) for q in specs.values() for k in range(q + 1)})
     # One aggregation finds the edges of every column at the union of their probabilities.
     found = interpolated_quantiles_many(df, list(specs), probs)
     cols = {}
     for c, q in specs.items():
         at = dict(zip(probs, found[c]))
-        edges = [at[round(k / q, 10)] for k in range(q + 1)] if found[c] else []
+        edges = [at[Fraction(k, q)] for k in range(q + 1)] if found[c] else []
         cols.update(qcut(c, edges, c))
     return df.withColumns(cols)
 

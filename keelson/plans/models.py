@@ -15,6 +15,7 @@ so every fold reads materialised rows instead of replaying the plan.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -31,7 +32,7 @@ from keelson.operators.encoders import LevelEncoder, OneHot, QuantileBins, Stand
 from keelson.operators.imputers import GroupMedianImputer
 from keelson.operators.labels import accuracy_counts, attach_answers
 from keelson.operators.reduce import Projection, SelectKBest, binned_mutual_information
-from keelson.operators.stages import (AgeModelImputer, assemble, boosted_trees as gbt, forest,
+from keelson.operators.stages import (FOREST_PRESETS, AgeModelImputer, assemble, boosted_trees as gbt, forest,
                                       probability_of_one, row_stage)
 from keelson.operators.target import GroupOutcomeRates, frequency
 from keelson.plans.encoding import qcut_columns, shared_key_features
@@ -130,14 +131,46 @@ def _folded(spark, data_dir, extra: dict | None = None):
     return x, names
 
 
-def fold_forests(x: DataFrame, k: int = 5, preset: str = "ensemble"):
-    """Fits one forest per fold on the other folds; yields (fold, model)."""
+FOREST_PARTS = 7
+FITS_AT_ONCE = 8
+
+
+def fold_forests(x: DataFrame, k: int = 5, preset: str = "ensemble", parts: int = FOREST_PARTS,
+                 trees: int | None = None) -> dict[int, list]:
+    """One forest per fold, fitted on the other folds, as ``parts`` equal forests with seeds of their own.
+
+    The parts are fitted several at a time.  Together they are the fold's forest: its
+    probability and importances are the means of theirs.
+    """
     train_x = x.where(F.col("origin") == "train")
-    for f in range(1, k + 1):
-        yield f, forest(preset).fit(train_x.where(F.col("fold") != f))
+    per_part = -(-(trees or FOREST_PRESETS[preset][0]) // parts)
+
+    def fit(job):
+        fold, part = job
+        return forest(preset, seed=42 + part, trees=per_part).fit(train_x.where(F.col("fold") != fold))
+
+    jobs = [(fold, part) for fold in range(1, k + 1) for part in range(parts)]
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        models = dict(zip(jobs, pool.map(fit, jobs)))
+    return {fold: [models[fold, part] for part in range(parts)] for fold in range(1, k + 1)}
 
 
-def forest_cv_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def mean_probability(models: list, rows: DataFrame) -> DataFrame:
+    """Append ``probability``, the mean of the models' probabilities of survival."""
+    kept, total = rows.columns, F.lit(0.0)
+    for i, model in enumerate(models):
+        named = model.copy().setProbabilityCol(f"p_{i}").setRawPredictionCol(f"raw_{i}").setPredictionCol(f"class_{i}")
+        rows = named.transform(rows)
+        total = total + probability_of_one(f"p_{i}")
+    return rows.select(*kept, (total / len(models)).alias("probability"))
+
+
+def mean_importances(models: list) -> list[float]:
+    return [float(v) for v in sum(m.featureImportances.toArray() for m in models) / len(models)]
+
+
+def forest_cv_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       trees: int | None = None) -> DataFrame:
     """Five stratified-fold forests; test probability is the mean of the fold models'.
 
     Reports (written under ``out_dir``): validation scores per fold, each
@@ -147,12 +180,11 @@ def forest_cv_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None =
     x, names = _folded(spark, data_dir)
     test_x = x.where(F.col("origin") == "test")
     val_parts, test_parts, imps = [], [], []
-    for f, model in fold_forests(x):
-        val_parts.append(model.transform(x.where((F.col("origin") == "train") & (F.col("fold") == f)))
-                         .select("passenger_id", "fold", probability_of_one().alias("probability"), "survived"))
-        test_parts.append(model.transform(test_x).select("passenger_id", F.lit(f).alias("fold"),
-                                                         probability_of_one().alias("probability")))
-        imps += [(names[i], f, float(v)) for i, v in enumerate(model.featureImportances.toArray())]
+    for f, models in fold_forests(x, trees=trees).items():
+        val_parts.append(mean_probability(models, x.where((F.col("origin") == "train") & (F.col("fold") == f)))
+                         .select("passenger_id", "fold", "probability", "survived"))
+        test_parts.append(mean_probability(models, test_x).select("passenger_id", F.lit(f).alias("fold"), "probability"))
+        imps += [(name, f, v) for name, v in zip(names, mean_importances(models))]
     val = write_table(_union(val_parts), f"{out_dir}/validation_scores")
     points = E.roc_points(val)
     write_table(points.select("fold", "point_index", "threshold", "fpr", "tpr"), f"{out_dir}/roc_curve")
@@ -175,12 +207,12 @@ def _union(parts):
     return out
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
     """Mean impurity importance over the fold forests, with a uniform noise probe."""
     x, names = _folded(spark, data_dir, {"random": hash_uniform(123, "passenger_id")})
     rows = []
-    for f, model in fold_forests(x):
-        rows += [(names[i], f, float(v)) for i, v in enumerate(model.featureImportances.toArray())]
+    for f, models in fold_forests(x, trees=trees).items():
+        rows += [(name, f, v) for name, v in zip(names, mean_importances(models))]
     imp = spark.createDataFrame(rows, "feature string, fold bigint, importance double")
     mean = imp.groupBy("feature").agg(F.avg("importance").alias("mean_importance"))
     from pyspark.sql.window import Window
@@ -202,44 +234,38 @@ def poisson_one(u) -> "F.Column":
     return k.cast("double")
 
 
-def oob_score(spark: SparkSession, data_dir: str, bags: int = 8, k: int = 5) -> DataFrame:
+def oob_score(spark: SparkSession, data_dir: str, bags: int = 10, k: int = 5, trees: int | None = None) -> DataFrame:
     """Out-of-bag accuracy of each fold's forest, and their mean as fold 0.
 
-    Each fold's forest is grown as ``bags`` sub-forests, each on a hashed
-    Poisson(1) bootstrap bag given as instance weights.  A training row's
-    out-of-bag prediction averages the sub-forests whose bag left it out.
+    Each fold's forest is grown as ``bags`` sub-forests, each on a hashed Poisson(1)
+    bootstrap bag given as instance weights.  Every row is left out of one bag at
+    least, that of its hash, so every fitted row is scored: by the mean probability of
+    the trees whose bag left it out.
     """
-    trees_total, depth, _s, leaf = (1750, 7, 6, 6)
-    per_bag = -(-trees_total // bags)
+    per_bag = -(-(trees or FOREST_PRESETS["ensemble"][0]) // bags)
     x, _ = _folded(spark, data_dir)
     train_x = x.where(F.col("origin") == "train")
-    results = []
-    from pyspark.ml.classification import RandomForestClassifier
-    for f in range(1, k + 1):
-        rows = train_x.where(F.col("fold") != f)
-        votes = None
-        for b in range(bags):
-            w = poisson_one(hash_uniform(F.lit(f"{f}-{b}"), "passenger_id"))
-            bag = rows.withColumn("w", w)
-            rf = RandomForestClassifier(numTrees=per_bag, maxDepth=depth, minInstancesPerNode=leaf,
-                                        featureSubsetStrategy="sqrt", seed=42 + b, bootstrap=False,
-                                        weightCol="w", maxMemoryInMB=1024)
-            model = rf.fit(bag.where(F.col("w") > 0))
-            oob = model.transform(bag.where(F.col("w") == 0)).select(
-                "passenger_id", "survived", probability_of_one().alias("p"))
-            votes = oob if votes is None else votes.unionByName(oob)
-        votes = materialise(votes)
-        acc = (votes.groupBy("passenger_id", "survived").agg(F.avg("p").alias("p"))
-               .agg(F.avg(((F.col("p") >= 0.5).cast("bigint") == F.col("survived")).cast("double")))
-               .collect()[0][0])
-        results.append((f, float(acc)))
-    results.append((0, sum(a for _, a in results) / len(results)))
-    return spark.createDataFrame(results, "fold bigint, oob_accuracy double")
+    own_bag = F.pmod(F.xxhash64("passenger_id"), F.lit(bags))
+
+    def votes(job):
+        fold, bag = job
+        weight = F.when(own_bag == bag, 0.0).otherwise(poisson_one(hash_uniform(F.lit(f"{fold}-{bag}"), "passenger_id")))
+        rows = train_x.where(F.col("fold") != fold).withColumn("w", weight)
+        grower = forest("ensemble", seed=42 + bag, trees=per_bag, bootstrap=False, weightCol="w")
+        return grower.fit(rows.where(F.col("w") > 0)).transform(rows.where(F.col("w") == 0)).select(
+            F.lit(fold).cast("bigint").alias("fold"), "passenger_id", "survived", probability_of_one().alias("p"))
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        parts = list(pool.map(votes, [(fold, bag) for fold in range(1, k + 1) for bag in range(bags)]))
+    hit = (F.col("p") > 0.5).cast("bigint") == F.col("survived")
+    scored = materialise(_union(parts).groupBy("fold", "passenger_id", "survived").agg(F.avg("p").alias("p"))
+                         .groupBy("fold").agg(F.avg(hit.cast("double")).alias("oob_accuracy")))
+    return scored.union(scored.agg(F.lit(0).cast("bigint"), F.avg("oob_accuracy")))
 
 
 # ---------------------------------------------------------------- project chain
 
-def project_feature_stages(model_dir: str, honorific_levels: int = 40) -> list:
+def project_feature_stages(model_dir: str, honorific_levels: int | None = None) -> list:
     """The project's fitted feature stages, in order, up to the null fill."""
     cat = dict(output="categorical", replace_original=False)
     return [
@@ -308,8 +334,8 @@ def boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 50) -> Dat
     model = gbt(max_iter=max_iter, max_bins=max(32, max(levels.values()) + 1), label="survived") \
         .fit(assemble(ftr, numeric, levels).withColumn("survived", F.col("survived").cast("double")))
     scored = model.transform(assemble(chain.transform(test), numeric, levels))
-    return scored.select("passenger_id", probability_of_one().alias("probability"),
-                         F.col("prediction").cast("bigint").alias("prediction"))
+    return (scored.select("passenger_id", probability_of_one().alias("probability"))
+            .withColumn("prediction", (F.col("probability") >= 0.5).cast("bigint")))
 
 
 def survival_model_fit_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None,

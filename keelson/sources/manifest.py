@@ -29,9 +29,11 @@ SNAKE = {"PassengerId": "passenger_id", "Survived": "survived", "Pclass": "pclas
          "Sex": "sex", "Age": "age", "SibSp": "sibsp", "Parch": "parch", "Ticket": "ticket",
          "Fare": "fare", "Cabin": "cabin", "Embarked": "embarked"}
 
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-_LINE = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Possessive patterns never go back over what they have matched, so a line is read once,
+# however long its fields are.  A comma is put before the line: each field starts with one.
+_FIELD = r',(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_LINE = rf"^(?:{_FIELD})*+$"
+_NEXT = rf"\G{_FIELD}"
 _INT = r"^[+-]?[0-9]+$"
 _DEC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -50,8 +52,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     header = F.when(is_train, F.lit(TRAIN_HEADER)).when(is_test, F.lit(TEST_HEADER))
     x = lines.select("source_file", "line_no", clean.alias("__line"),
                      F.when(is_train, 12).when(is_test, 11).alias("__want"), header.alias("__header"))
-    raw = F.split(F.col("__line"), _SPLIT, -1)
-    x = x.withColumn("__f", F.transform(raw, _unquote))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "__line"), F.lit(_NEXT), F.lit(0))
+    x = x.withColumn("__f", F.transform(fields, lambda f: _unquote(F.substring(f, F.lit(2), F.length(f)))))
 
     def field(name: str) -> Column:
         tr = F.get(F.col("__f"), TRAIN_FIELDS.index(name))
@@ -62,8 +64,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     vals = {n: field(n) for n in TRAIN_FIELDS}
     bad = [(F.col("__want").isNull(), "unknown file kind"),
-           (~F.col("__line").rlike(_LINE), "broken quoting"),
-           (F.size(raw) != F.col("__want"), "wrong field count")]
+           (~F.concat(F.lit(","), "__line").rlike(_LINE), "broken quoting"),
+           (F.size("__f") != F.col("__want"), "wrong field count")]
     for n in INTEGER_FIELDS:
         v = vals[n]
         bad.append((v.isNotNull() & (~v.rlike(_INT) | v.try_cast("bigint").isNull()), f"{n} is not an integer"))

@@ -149,3 +149,29 @@ def test_nan_is_missing(spark):
     assert [r["age"] for r in out] == [-1.0, -1.0]
     assert [r["c"] for r in out] == [None, "x"]
     assert F is not None
+
+
+def test_equal_frequency_edges_fall_on_values(spark):
+    from keelson.plans.encoding import qcut_columns
+    df = spark.createDataFrame([(i, float(i)) for i in range(14)], "id long, fare double")
+    rows = qcut_columns(df, {"fare": 13}).orderBy("id").collect()
+    assert [r["fare_bin"] for r in rows] == [0, *range(13)]
+
+
+def test_quantiles_of_ties_nulls_and_empty_columns(spark):
+    from keelson.operators.quantiles import interpolated_quantiles_many, nearest_rank_cuts_many
+    df = spark.createDataFrame([(1.0, None), (1.0, None), (4.0, None), (None, None)], "a double, b double")
+    assert interpolated_quantiles_many(df, ["a", "b"], [0, 0.5, 0.75, 1]) == {"a": [1.0, 1.0, 2.5, 4.0], "b": []}
+    assert nearest_rank_cuts_many(df, ["a", "b"], [0.1, 2 / 3, 0.7]) == {"a": [1.0, 1.0, 4.0], "b": []}
+
+
+def test_surname_before_the_last_comma_spans_lines(spark):
+    from keelson.functions.names import pattern_surname
+    df = spark.createDataFrame([("Vander\nPlanke, Mrs. Julius, Jr",), ("Solo",), (",x",)], "name string")
+    assert [r[0] for r in df.select(pattern_surname("name")).collect()] == ["Vander\nPlanke, Mrs. Julius", None, ""]
+
+
+def test_text_column_without_values_has_no_distinct_ones(spark):
+    from keelson.operators.profile import describe_all
+    df = spark.createDataFrame([(None, 1), (None, 2)], "t string, n long")
+    assert {r["column_name"]: r["n_unique"] for r in describe_all(df).collect()} == {"t": 0, "n": None}

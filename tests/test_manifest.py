@@ -1,5 +1,7 @@
 """CSV line parsing on made-up lines, including malformed ones."""
 
+from pyspark.sql import functions as F
+
 from keelson.sources.manifest import parse_lines
 
 # Made-up manifest lines for the test; the people do not exist.
@@ -34,3 +36,15 @@ def test_parse_statuses_and_values(spark):
     assert test_row["status"] == "valid" and test_row["passenger_id"] is None
     assert test_row["survived"] is None and test_row["pclass"] == 2 and test_row["embarked"] == "Q"
     assert rows[("f/2_test.csv", 3)]["status"] == "rejected"
+
+
+def test_long_quoted_fields_and_many_quotes(spark):
+    # Made-up lines: a name of a million characters, doubled quotes, and quotes that do not close.
+    rest = ",male,22,1,0,A/5,7.25,,S"
+    lines = [("x_test.csv", 1, '1,3,"' + "a," * 500_000 + '"' + rest),
+             ("x_test.csv", 2, '2,3,"' + '""' * 5_000 + '"' + rest),
+             ("x_test.csv", 3, '3,3,' + '"' * 9_999 + rest)]
+    out = parse_lines(spark.createDataFrame(lines, "source_file string, line_no long, line string")).orderBy("line_no")
+    rows = out.select("status", "reason", F.length("name")).collect()
+    assert [tuple(r) for r in rows] == [("valid", None, 1_000_000), ("valid", None, 5_000),
+                                        ("rejected", "broken quoting", None)]

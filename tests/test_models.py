@@ -162,3 +162,23 @@ def test_mean_roc_matches_brute_force(spark, sf_dir):
     np.testing.assert_allclose(got["upper"], np.minimum(mean + std, 1), atol=1e-9)
     np.testing.assert_allclose(got["mean_auc"], np.trapezoid(mean, xs), atol=1e-9)
     np.testing.assert_allclose(got["std_auc"], aucs.std(), atol=1e-9)
+
+
+def test_fold_forests_follow_their_laws(spark, small_dir, tmp_path):
+    """Small forests: every test passenger is predicted, folds rank survivors first, importances sum to one."""
+    from keelson.plans import models
+    out = models.forest_cv_ensemble(spark, small_dir, str(tmp_path), trees=35).toPandas()
+    n_test = spark.read.parquet(f"{small_dir}/test_passengers.parquet").select("passenger_id").distinct().count()
+    assert len(out) == out.passenger_id.nunique() == n_test
+    assert out.probability.between(0, 1).all() and ((out.probability >= 0.5) == (out.survived == 1)).all()
+    assert (spark.read.parquet(f"{tmp_path}/roc_auc").toPandas().auc > 0.5).all()
+    sums = spark.read.parquet(f"{tmp_path}/importances").toPandas().groupby("fold").importance.sum()
+    assert len(sums) == 5 and (abs(sums - 1) < 1e-9).all()
+
+
+def test_out_of_bag_accuracy_covers_all_folds(spark, small_dir):
+    from keelson.plans import models
+    out = models.oob_score(spark, small_dir, trees=30).toPandas().set_index("fold").oob_accuracy
+    assert sorted(out.index) == [0, 1, 2, 3, 4, 5]
+    assert abs(out[0] - out.drop(0).mean()) < 1e-9
+    assert (out > 0.55).all()

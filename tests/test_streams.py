@@ -62,3 +62,18 @@ def test_leaderboard_stream_equals_batch(spark, small_dir):
     _write_part(board, src, 1)
     got = jobs.leaderboard_histogram_stream(jobs.file_stream(spark, f"{src}/*", "*.parquet", board.schema), out)
     assert_same_rows(got.toPandas(), leaderboard_score_histogram(spark, small_dir).toPandas())
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    import os
+    for name in ("train_passengers", "test_passengers"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    from keelson.plans import streams
+    for query in (streams.stream_rule_scoring, streams.stream_group_rate_scoring):
+        rows = lambda folder: sorted(tuple(map(str, r)) for r in query(spark, folder).collect())
+        assert rows(str(tmp_path)) == rows(small_dir) != []
+    out = os.path.join(tmp_path, "out")
+    streams.stream_group_rate_scoring(spark, str(tmp_path), out)
+    fitted = os.stat(f"{out}/model/metadata").st_mtime_ns
+    streams.stream_group_rate_scoring(spark, str(tmp_path), out)
+    assert os.stat(f"{out}/model/metadata").st_mtime_ns == fitted
