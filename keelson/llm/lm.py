@@ -108,6 +108,20 @@ def _totals(chunks: DataFrame, ranges: int) -> DataFrame:
             .groupBy("range").applyInArrow(merge, "range long, chunk string, totals binary, top binary, distinct long, tokens long"))
 
 
+def _add_rows(target: np.ndarray, index: np.ndarray, values: np.ndarray) -> None:
+    """target[index] += values, where an index may occur many times."""
+    order = np.argsort(index, kind="stable")
+    index = index[order]
+    starts = np.flatnonzero(np.concatenate([[True], index[1:] != index[:-1]]))
+    target[index[starts]] += np.add.reduceat(values[order], starts, axis=0)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The batch's rows one after another, as one chunk is large."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 class LogBilinear:
     """Word vectors, output vectors, context mixes and biases; class VOCABULARY is any other word."""
 
@@ -146,17 +160,12 @@ class LogBilinear:
             e_false = 0.5 * (1 + np.tanh(0.5 * false))
             back = e_true[:, None] * self.outputs[word] + e_false @ self.outputs[noise]
             grads = {k: np.zeros_like(v) for k, v in total.items()}
-            one_hot = np.zeros((len(self.noise), len(word)), np.float32)
-            one_hot[word, np.arange(len(word))] = e_true
-            grads["outputs"] += one_hot @ predicted
-            np.add.at(grads["outputs"], noise, e_false.T @ predicted)
-            grads["bias"] += one_hot.sum(axis=1)
-            np.add.at(grads["bias"], noise, e_false.sum(axis=0))
-            for j in range(CONTEXT):
-                one_hot[:] = 0
-                one_hot[context[:, j], np.arange(len(word))] = 1
-                grads["inputs"] += one_hot @ (back * self.mixes[j])
-                grads["mixes"][j] += (back * vectors[:, j]).sum(axis=0)
+            _add_rows(grads["outputs"], word, e_true[:, None] * predicted)
+            _add_rows(grads["outputs"], noise, e_false.T @ predicted)
+            _add_rows(grads["bias"], word, e_true)
+            _add_rows(grads["bias"], noise, e_false.sum(axis=0))
+            _add_rows(grads["inputs"], context.ravel(), (back[:, None, :] * self.mixes).reshape(-1, WIDTH))
+            grads["mixes"] += (back[:, None, :] * vectors).sum(axis=0)
             for name, grad in grads.items():
                 grad /= len(word)
                 total[name] += grad ** 2 * len(word)
@@ -214,7 +223,7 @@ def _trained(chunks: DataFrame, model: LogBilinear, vocabulary: _Vocabulary) ->
         own, words = copy.deepcopy(shared.value[0]), shared.value[1]
         seen = 0
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 held, lengths, _, classes, before = _decoded(row, words)
                 learn = np.repeat(~held, lengths)
                 if learn.any():
@@ -271,7 +280,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, known_words = shared.value
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _rows(batch):
                 held, lengths, tokens, classes, before = _decoded(row, known_words)
                 count = np.concatenate([np.frombuffer(part["totals"], np.int64) for part in row["answers"]])[tokens]
                 base = np.log10((count + 0.5) / (n_tokens + 0.5 * (n_types + 1)))
