@@ -1,12 +1,13 @@
 """Base classes for fitted stages.
 
 A stage is a ``pyspark.ml`` Estimator whose ``fit`` runs bounded
-aggregations and returns a Model.  The Model's state is split in two:
+aggregations and returns a Model.  The Model's state has three parts:
 
 * small values (level lists, cut points, means) kept as JSON and inlined into
-  the transform as literals, and
+  the transform as literals,
 * lookup tables keyed by a group, kept as DataFrames, materialised with a
-  reliable checkpoint at fit time and saved as parquet with the model.
+  reliable checkpoint at fit time and saved as parquet with the model, and
+* fitted models of other stages, saved inside this one's folder.
 
 Transforms only extend the lazy plan; they never run an action, so fitted
 stages also apply to streaming DataFrames.
@@ -20,16 +21,18 @@ from typing import Callable
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.util import (DefaultParamsReader, DefaultParamsWriter, MLReadable,
                              MLReader, MLWritable, MLWriter)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
 class FittedStage(Model, MLWritable, MLReadable):
-    """A fitted stage holding JSON-able ``state`` and DataFrame ``lookups``."""
+    """A fitted stage holding JSON-able ``state``, DataFrame ``lookups`` and fitted ``models``."""
 
-    def __init__(self, state: dict | None = None, lookups: dict[str, DataFrame] | None = None):
+    def __init__(self, state: dict | None = None, lookups: dict[str, DataFrame] | None = None,
+                 models: dict[str, Model] | None = None):
         super().__init__()
         self.state = dict(state or {})
         self.lookups = dict(lookups or {})
+        self.models = dict(models or {})
 
     def write(self) -> MLWriter:
         return _FittedStageWriter(self)
@@ -49,9 +52,12 @@ class _FittedStageWriter(MLWriter):
         DefaultParamsWriter.saveMetadata(
             self.instance, path, sc,
             extraMetadata={"state": json.dumps(self.instance.state),
-                           "lookupNames": sorted(self.instance.lookups)})
+                           "lookupNames": sorted(self.instance.lookups),
+                           "modelNames": sorted(self.instance.models)})
         for name, df in self.instance.lookups.items():
             df.write.mode("overwrite").parquet(f"{path}/lookups/{name}")
+        for name, model in self.instance.models.items():
+            model.write().overwrite().save(f"{path}/models/{name}")
 
 
 class _FittedStageReader(MLReader):
@@ -65,7 +71,9 @@ class _FittedStageReader(MLReader):
         state = json.loads(metadata["state"])
         lookups = {name: self.sparkSession.read.parquet(f"{path}/lookups/{name}")
                    for name in metadata.get("lookupNames", [])}
-        instance = self.cls(state=state, lookups=lookups)
+        models = {name: DefaultParamsReader.loadParamsInstance(f"{path}/models/{name}", sc)
+                  for name in metadata.get("modelNames", [])}
+        instance = self.cls(state=state, lookups=lookups, models=models)
         instance._resetUid(metadata["uid"])
         return instance
 
@@ -129,13 +137,6 @@ class FunctionStage(Transformer, MLWritable, MLReadable):
         return _R()
 
 
-def active_session() -> SparkSession:
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        raise RuntimeError("no active SparkSession")
-    return spark
-
-
 def fit_chain(stages: list, dataset: DataFrame, checkpoint_every: int = 2):
     """Fits ``stages`` in order, as ``Pipeline.fit`` does, and returns a PipelineModel.
 

@@ -7,8 +7,8 @@ ungrouped woman or boy can then borrow the group of the first training
 passenger on the same ticket (one hop).  The group-fate rule predicts from
 the group's training survival rate.
 
-All group statistics are aggregated first and joined back with hot keys
-salted, since 'noGroup' holds most rows.
+All group statistics are aggregated first, written once and joined back with
+hot keys salted: 'noGroup' holds most rows, and common surnames many.
 """
 
 from __future__ import annotations
@@ -43,11 +43,11 @@ def fit_surname_frequency(train: DataFrame) -> DataFrame:
             .groupBy("cohort_value").agg(F.count(F.lit(1)).alias("value_freq")))
 
 
-def apply_surname_groups(df: DataFrame, freq: DataFrame) -> DataFrame:
+def apply_surname_groups(df: DataFrame, freq: DataFrame, hot_hashes: list = ()) -> DataFrame:
     """Add ``title_class``, ``surname`` and ``surname_group`` from fitted frequencies."""
     x = with_title_class(df)
     x = x.withColumn("cohort_value", _cohort_value(x))
-    x = lookup_join(x, freq, "cohort_value", hot_values=[NO_GROUP])
+    x = lookup_join(x, freq, "cohort_value", hot_values=[NO_GROUP], hot_hashes=hot_hashes)
     grp = F.when(F.col("value_freq") > 1, F.col("cohort_value")).otherwise(F.lit(NO_GROUP))
     return x.withColumn("surname_group", grp).drop("cohort_value", "value_freq")
 
@@ -91,7 +91,7 @@ def fit_group_rates(train_grouped: DataFrame, label: str = "survived") -> DataFr
 
 class SurnameGroupsModel(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        out = apply_surname_groups(dataset, self.lookups["surname_freq"])
+        out = apply_surname_groups(dataset, self.lookups["surname_freq"], self.state.get("hot_surnames", []))
         if self.state.get("repair", True):
             out = apply_ticket_repair(out, self.lookups["ticket_first_group"], self.state.get("hot", []))
         return out
@@ -100,37 +100,30 @@ class SurnameGroupsModel(FittedStage):
 class SurnameGroups(StageEstimator):
     """Estimator of surname groups; ``repair=True`` adds the one-hop ticket repair."""
 
-    def __init__(self, repair: bool = True, checkpoint: bool = True):
-        super().__init__(repair=repair, checkpoint=checkpoint)
+    def __init__(self, repair: bool = True):
+        super().__init__(repair=repair)
 
     def _fit(self, dataset: DataFrame) -> SurnameGroupsModel:
-        freq = fit_surname_frequency(dataset)
-        if self.config["checkpoint"]:
-            freq = materialise(freq)
+        freq = materialise(fit_surname_frequency(dataset))
+        state = {"repair": self.config["repair"], "hot_surnames": hot_key_hashes(freq, "cohort_value", "value_freq")}
         lookups = {"surname_freq": freq}
-        hot = []
         if self.config["repair"]:
-            first = fit_ticket_first_group(apply_surname_groups(dataset, freq))
-            if self.config["checkpoint"]:
-                first = materialise(first)
+            first = materialise(fit_ticket_first_group(apply_surname_groups(dataset, freq, state["hot_surnames"])))
             lookups["ticket_first_group"] = first
-            hot = hot_key_hashes(first, "ticket", "ticket_rows")
-        return SurnameGroupsModel(state={"repair": self.config["repair"], "hot": hot}, lookups=lookups)
+            state["hot"] = hot_key_hashes(first, "ticket", "ticket_rows")
+        return SurnameGroupsModel(state=state, lookups=lookups)
 
 
-def group_fate_scores(train: DataFrame, rows: DataFrame, repair: bool = True,
-                      checkpoint: bool = True) -> DataFrame:
+def group_fate_scores(train: DataFrame, rows: DataFrame, repair: bool = True) -> DataFrame:
     """Groups fitted on ``train`` and group-fate predictions for ``rows``.
 
     Adds title_class, surname, surname_group, group_rate and prediction.
     """
-    if checkpoint:
-        # Three fits read the training rows; they are written once, pruned to
-        # the columns the groups and rates use.
-        train = materialise(train.select("passenger_id", "name", "ticket", "survived"))
-    model = SurnameGroups(repair=repair, checkpoint=checkpoint).fit(train)
-    rates = fit_group_rates(model.transform(train))
-    if checkpoint:
-        rates = materialise(rates)
-    scored = lookup_join(model.transform(rows), rates, "surname_group", hot_values=[NO_GROUP])
+    # Three fits read the training rows; they are written once, pruned to
+    # the columns the groups and rates use.
+    train = materialise(train.select("passenger_id", "name", "ticket", "survived"))
+    model = SurnameGroups(repair=repair).fit(train)
+    rates = materialise(fit_group_rates(model.transform(train)))
+    scored = lookup_join(model.transform(rows), rates, "surname_group", hot_values=[NO_GROUP],
+                         hot_hashes=hot_key_hashes(rates, "surname_group", "group_rows"))
     return scored.withColumn("prediction", group_fate_prediction()).drop("group_rows")

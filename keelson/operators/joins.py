@@ -87,15 +87,3 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: str | list[str], how: str
     else:
         out = left.join(right, keys + [SALT], how)
     return out.drop(SALT)
-
-
-def with_group_stats(df: DataFrame, keys: str | list[str], aggs: list[Column],
-                     hot_values: list | tuple = ()) -> DataFrame:
-    """Attach group aggregates to every row without a window over the group.
-
-    Aggregating first and joining back keeps a very large group from being
-    held by one task, unlike ``agg().over(Window.partitionBy(key))``.
-    """
-    ks = [keys] if isinstance(keys, str) else list(keys)
-    stats = df.groupBy(*ks).agg(*aggs)
-    return lookup_join(df, stats, ks, hot_values=hot_values)

@@ -13,7 +13,7 @@ from keelson.functions.random import hash_uniform
 from keelson.operators.groups import (NO_GROUP, SurnameGroups, fit_group_rates,
                                       group_fate_prediction, group_fate_scores,
                                       with_title_class)
-from keelson.operators.joins import lookup_join, with_group_stats
+from keelson.operators.joins import lookup_join
 from keelson.operators.labels import accuracy_counts, attach_answers
 from keelson.plans import sql as Q
 from keelson.sources.tables import passengers, read_table
@@ -35,7 +35,7 @@ def _both(spark, data_dir):
 def cohort_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surname groups of women and boys fitted on training rows, for all passengers."""
     train, test = _both(spark, data_dir)
-    model = SurnameGroups(repair=False, checkpoint=False).fit(train)
+    model = SurnameGroups(repair=False).fit(train)
     rows = train.drop("survived").unionByName(test)
     return model.transform(rows).select("passenger_id", "title_class", "surname_group")
 
@@ -43,7 +43,7 @@ def cohort_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_groups_by_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surname groups with ungrouped women and boys repaired by ticket, one hop."""
     train, test = _both(spark, data_dir)
-    model = SurnameGroups(repair=True, checkpoint=False).fit(train)
+    model = SurnameGroups(repair=True).fit(train)
     rows = train.drop("survived").unionByName(test)
     return model.transform(rows).select("passenger_id", "title_class", "surname_group")
 
@@ -124,7 +124,7 @@ def group_fate_repeated_cv(spark: SparkSession, data_dir: str, trials: int = 25,
     the cell table are small whatever the size of the group.
     """
     train = passengers(spark, data_dir, "train")
-    grouped = SurnameGroups(repair=False, checkpoint=False).fit(train).transform(train)
+    grouped = SurnameGroups(repair=False).fit(train).transform(train)
     t = F.explode(F.sequence(F.lit(1), F.lit(trials))).alias("trial")
     cells = (grouped.select("passenger_id", "surname_group", "title_class", "survived", t)
              .withColumn("fold", F.floor(hash_uniform(F.col("trial"), "passenger_id") * folds))

@@ -265,7 +265,7 @@ def oob_score(spark: SparkSession, data_dir: str, bags: int = 10, k: int = 5, tr
 
 # ---------------------------------------------------------------- project chain
 
-def project_feature_stages(model_dir: str, honorific_levels: int | None = None) -> list:
+def project_feature_stages(honorific_levels: int | None = None) -> list:
     """The project's fitted feature stages, in order, up to the null fill."""
     cat = dict(output="categorical", replace_original=False)
     return [
@@ -288,7 +288,7 @@ def project_feature_stages(model_dir: str, honorific_levels: int | None = None)
         GroupMedianImputer("fare", ["pclass", "parch", "sibsp"], output="median_fare"),
         QuantileBins("fare", replace_original=False),
         LevelEncoder("fare_binned", **cat),
-        AgeModelImputer(model_dir),
+        AgeModelImputer(),
         QuantileBins("age", replace_original=False),
         row_stage("cabin_deck"),
         LevelEncoder("cabin_first_letter", **cat),
@@ -323,10 +323,9 @@ def _project_rows(spark, data_dir):
 
 def boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 50) -> DataFrame:
     """Boosted trees on the project features (before selection), codes as nominal."""
-    model_dir = scratch_path(spark, "boosted_trees")
     train, test = _project_rows(spark, data_dir)
     fit_rows = train.where(F.col("split") == "train").drop("split")
-    chain = fit_chain(project_feature_stages(model_dir), fit_rows)
+    chain = fit_chain(project_feature_stages(), fit_rows)
     levels = nominal_levels(chain)
     ftr = materialise(chain.transform(fit_rows))
     numeric = [f.name for f in ftr.schema.fields if f.name not in ("passenger_id", "survived")
@@ -349,7 +348,7 @@ def survival_model_fit_predict(spark: SparkSession, data_dir: str, out_dir: str
     out_dir = out_dir or scratch_path(spark, "survival_model")
     train, test = _project_rows(spark, data_dir)
     fit_rows = train.where(F.col("split") == "train").drop("split")
-    stages = project_feature_stages(f"{out_dir}/stages") + [
+    stages = project_feature_stages() + [
         SelectKBest(20),
         Projection(columns=None, k=15, center=True, prefix="pc"),
         VectorAssembler(inputCols=[f"pc_{i}" for i in range(1, 16)], outputCol="features"),
@@ -382,7 +381,7 @@ def age_model_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     test = passengers(spark, data_dir, "test")
     fares = GroupMedianImputer("fare", ["pclass", "parch", "sibsp"], output="median_fare").fit(train)
     train_f = materialise(fares.transform(train))
-    model = AgeModelImputer(scratch_path(spark, "age_model")).fit(train_f)
+    model = AgeModelImputer().fit(train_f)
     rows = train_f.drop("survived").unionByName(fares.transform(test))
     return model.transform(rows).select("passenger_id", "age_pred", "age")
 

@@ -1,14 +1,19 @@
 """Fitted stages keep row counts, ignore scoring labels and survive save and load."""
 
+import shutil
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from keelson.functions.features import is_woman_or_boy
 from keelson.functions.names import honorific
+from keelson.operators.base import FunctionStage
 from keelson.operators.encoders import DenseCodes, LevelEncoder, QuantileBins, Standardise
 from keelson.operators.groups import SurnameGroups
 from keelson.operators.imputers import GroupMedianImputer
+from keelson.operators.stages import AgeModelImputer, AgeModelImputerModel
 from keelson.operators.target import GroupOutcomeRates
+from keelson.plans.group_fate import baseline_columns
 from keelson.session import scratch_path
 from keelson.sources.tables import passengers
 from tests.compare import assert_same_rows
@@ -55,3 +60,21 @@ def test_transform_runs_no_job(spark, small_dir):
     before = len(tracker.getJobIdsForGroup())
     model.transform(train)
     assert len(tracker.getJobIdsForGroup()) == before
+
+
+def test_age_forest_moves_with_its_stage(spark, small_dir, tmp_path):
+    train = passengers(spark, small_dir, "train")
+    first = AgeModelImputer(num_trees=5, seed=1).fit(train)
+    first.write().save(str(tmp_path / "first"))
+    second = AgeModelImputer(num_trees=5, seed=2, max_depth=2).fit(train)
+    shutil.copytree(tmp_path / "first", tmp_path / "copy")
+    ages = lambda model: model.transform(train).select("passenger_id", "age_pred").toPandas()
+    assert_same_rows(ages(first), ages(AgeModelImputerModel.load(str(tmp_path / "copy"))))
+    assert not ages(first).equals(ages(second))
+
+
+def test_own_function_as_a_stage(spark, small_dir, tmp_path):
+    train = passengers(spark, small_dir, "train").drop("recorded_at")
+    Pipeline(stages=[FunctionStage(baseline_columns)]).fit(train).write().save(str(tmp_path / "own"))
+    loaded = PipelineModel.load(str(tmp_path / "own"))
+    assert_same_rows(loaded.transform(train).toPandas(), baseline_columns(train).toPandas())
