@@ -16,7 +16,7 @@ from keelson.operators.groups import (NO_GROUP, SurnameGroups, fit_group_rates,
 from keelson.operators.joins import lookup_join
 from keelson.operators.labels import accuracy_counts, attach_answers
 from keelson.plans import sql as Q
-from keelson.sources.tables import passengers, read_table
+from keelson.sources.tables import nan_to_null, one_per_key, passengers, read_table
 
 
 def answer_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,20 +56,68 @@ def group_fate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("passenger_id", "title_class", "surname_group", "group_rate", "prediction")
 
 
-def group_fate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy of the group-fate rule and the by-sex baseline on answer-labelled test rows."""
+def _labelled_predictions(spark, data_dir):
+    """Answer-labelled test rows with the group-fate and by-sex predictions."""
     train = passengers(spark, data_dir, "train")
     labelled = answer_label_join(spark, data_dir)
     test = passengers(spark, data_dir, "test").select("passenger_id", "sex", "ticket")
-    rows = labelled.join(test, "passenger_id")
-    scored = group_fate_scores(train, rows, repair=True)
-    scored = scored.withColumn("by_sex", (F.col("sex") == "female").cast("bigint"))
-    longf = scored.select("survived", F.col("prediction").alias("group_fate"), "by_sex") \
-        .unpivot(["survived"], ["group_fate", "by_sex"], "model", "prediction")
+    scored = group_fate_scores(train, labelled.join(test, "passenger_id"), repair=True)
+    return (scored.withColumnRenamed("prediction", "group_fate")
+            .withColumn("by_sex", (F.col("sex") == "female").cast("bigint")))
+
+
+def group_fate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the group-fate rule and the by-sex baseline on answer-labelled test rows."""
+    longf = (_labelled_predictions(spark, data_dir).select("survived", "group_fate", "by_sex")
+             .unpivot(["survived"], ["group_fate", "by_sex"], "model", "prediction"))
     return accuracy_counts(longf, "prediction", by=["model"]) \
         .select("model", "n_rows", "n_correct", "accuracy")
 
 
+def group_fate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the group-fate rule departs from the by-sex prediction, and which of the two is right.
+
+    Training passengers are rated by the others of their surname group.  They are first
+    counted per (group, title class, sex, label) cell, so that a group of any size is a
+    few rows in the window that adds up its labels.
+    """
+    keys = ["title_class", "by_sex", "group_fate", "survived"]
+    train = passengers(spark, data_dir, "train")
+    cells = (SurnameGroups(repair=False).fit(train).transform(train)
+             .withColumn("by_sex", (F.col("sex") == "female").cast("bigint"))
+             .groupBy("surname_group", "title_class", "by_sex", "survived").agg(F.count(F.lit(1)).alias("n")))
+    group = Window.partitionBy("surname_group")
+    label, labelled = F.coalesce("survived", F.lit(0)), F.col("survived").isNotNull().cast("bigint")
+    rate = F.try_divide((F.sum(F.col("n") * label).over(group) - label).cast("double"),
+                        F.sum(F.col("n") * labelled).over(group) - labelled)
+    fitted = cells.withColumn("group_rate", rate).withColumn("group_fate", group_fate_prediction())
+    tested = _labelled_predictions(spark, data_dir).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    both = (fitted.select(F.lit("train").alias("split"), *keys, "n")
+            .unionByName(tested.select(F.lit("test").alias("split"), *keys, "n")))
+    right = lambda prediction: F.sum(F.when(F.col(prediction) == F.col("survived"), F.col("n")).otherwise(0))
+    return (both.groupBy("split", "title_class", "by_sex", "group_fate")
+            .agg(F.sum("n").alias("n_rows"), right("group_fate").alias("n_correct"),
+                 right("by_sex").alias("n_by_sex_correct")))
+
+
+def leaderboard_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the simple models would stand among the leaderboard's teams, each team at its best score."""
+    simple = accuracy_by_split(spark, data_dir).where("split = 'test'").select(
+        F.when(F.col("model") == "rule", "rule_predict").otherwise(F.col("model")).alias("model"), "accuracy")
+    fate = group_fate_holdout(spark, data_dir).where("model = 'group_fate'").select("model", "accuracy")
+    # Five rows, one per model.
+    accuracies = {r["model"]: r["accuracy"] for r in simple.union(fate).collect()}
+    score = nan_to_null(F.col("score").cast("double"))
+    best = (one_per_key(read_table(spark, data_dir, "leaderboard"), "submission_id")
+            .withColumn("score", score).where("score IS NOT NULL")
+            .groupBy(F.lower(F.trim("team"))).agg(F.max("score").alias("score")))
+    models = F.array(*[F.struct(F.lit(m).alias("model"), F.lit(a).cast("double").alias("accuracy"),
+                                F.count(F.lit(1)).alias("n_teams"), F.count_if(F.col("score") > a).alias("n_better"),
+                                F.count_if(F.col("score") < a).alias("n_worse")) for m, a in accuracies.items()])
+    return (best.agg(models.alias("models")).select(F.inline("models"))
+            .withColumn("beaten_percent", F.try_divide(100.0 * F.col("n_worse"), F.col("n_teams"))))
+
+
 def rule_prediction(df: DataFrame) -> DataFrame:
     """1 for a female aged at most 18, else 1 for a 'Master', else 0."""
     young_woman = (F.col("sex") == "female") & F.coalesce(F.col("age") <= 18, F.lit(False))
@@ -258,7 +306,38 @@ SELECT * FROM per
 UNION ALL SELECT 0, CAST(sum(n_rows) AS BIGINT), CAST(sum(n_correct) AS BIGINT), avg(accuracy) FROM per
 """
 
+GROUP_FATE_CHANGES_SQL = f"""
+WITH {_GROUPS_CTE},
+tr AS (SELECT tc, CAST(sex = 'female' AS BIGINT) AS by_sex, survived AS y,
+              sum(survived) OVER w - coalesce(survived, 0) AS os, count(survived) OVER w - (survived IS NOT NULL)::INT AS oc
+       FROM g WHERE origin = 'train' WINDOW w AS (PARTITION BY sg)),
+a AS (SELECT 'train' AS split, tc, by_sex, y,
+             CASE WHEN tc = 'woman' AND oc > 0 AND os = 0 THEN 0 WHEN tc = 'boy' AND oc > 0 AND os = oc THEN 1
+                  WHEN tc = 'woman' THEN 1 ELSE 0 END AS fate FROM tr
+      UNION ALL
+      SELECT 'test', p.tc, CAST(p.sex = 'female' AS BIGINT), a.a_survived, p.prediction
+      FROM pred p LEFT JOIN {_ANSWERS} a ON p.name = a.a_name AND p.age IS NOT DISTINCT FROM a.a_age
+      WHERE p.origin = 'test')
+SELECT split, tc AS title_class, by_sex, CAST(fate AS BIGINT) AS group_fate, count(*) AS n_rows,
+       count(*) FILTER (WHERE fate = y) AS n_correct, count(*) FILTER (WHERE by_sex = y) AS n_by_sex_correct
+FROM a GROUP BY ALL
+"""
+
+LEADERBOARD_STANDING_SQL = f"""
+WITH m AS (SELECT CASE model WHEN 'rule' THEN 'rule_predict' ELSE model END AS model, accuracy
+           FROM ({ACCURACY_BY_SPLIT_SQL}) WHERE split = 'test'
+           UNION ALL SELECT model, accuracy FROM ({GROUP_FATE_HOLDOUT_SQL}) WHERE model = 'group_fate'),
+b AS (SELECT max(score) AS s FROM leaderboard WHERE score IS NOT NULL AND NOT isnan(score)
+      GROUP BY lower(trim(team)))
+SELECT model, accuracy, count(s) AS n_teams, count(*) FILTER (WHERE s > accuracy) AS n_better,
+       count(*) FILTER (WHERE s < accuracy) AS n_worse,
+       100.0 * count(*) FILTER (WHERE s < accuracy) / nullif(count(s), 0) AS beaten_percent
+FROM m LEFT JOIN b ON true GROUP BY model, accuracy
+"""
+
 SQL_ORACLES = {
+    "group_fate_changes": GROUP_FATE_CHANGES_SQL,
+    "leaderboard_standing": LEADERBOARD_STANDING_SQL,
     "cohort_groups": COHORT_GROUPS_SQL,
     "repair_groups_by_ticket": REPAIR_GROUPS_BY_TICKET_SQL,
     "group_fate_predictions": GROUP_FATE_PREDICTIONS_SQL,

@@ -39,7 +39,8 @@ from keelson.plans.encoding import qcut_columns, shared_key_features
 from keelson.plans.imputation import fill_age_by_sex_class, fill_fare_from_cohort
 from keelson.plans.tables import holdout_assignment, stratified_fold_assignment
 from keelson.session import scratch_path
-from keelson.sources.sinks import read_predictions, write_predictions, write_table
+from keelson.sources.manifest import parse_lines, quarantine_rows, valid_rows
+from keelson.sources.sinks import PREDICTION_SCHEMA, copy_folder, read_predictions, write_predictions, write_table
 from keelson.sources.tables import passengers, read_table, stack_by_name
 
 log = logging.getLogger("keelson")
@@ -200,6 +201,28 @@ def forest_cv_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None =
     return pred.select("passenger_id", "probability", "survived")
 
 
+def forest_fold_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       trees: int | None = None) -> DataFrame:
+    """Area under the ROC curve and accuracy of each fold's forest, on its validation and its fitted rows.
+
+    The ROC points of the validation rows are written under ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "forest_fold_scores")
+    x, _ = _folded(spark, data_dir)
+    train_x = x.where(F.col("origin") == "train")
+    split = lambda f: F.when(F.col("fold") == f, "validation").otherwise("train")
+    scored = write_table(_union([
+        mean_probability(models, train_x).select(F.struct(F.lit(f).cast("bigint").alias("fold"), split(f).alias("split"))
+                                                 .alias("part"), "passenger_id", "probability", "survived")
+        for f, models in fold_forests(x, trees=trees).items()]), f"{out_dir}/scores")
+    points = E.roc_points(scored, fold="part")
+    write_table(points.where("part.split = 'validation'").select("part.fold", "point_index", "threshold", "fpr", "tpr"),
+                f"{out_dir}/roc_curve")
+    hits = accuracy_counts(scored, (F.col("probability") >= 0.5).cast("bigint"), by=["part"])
+    return (hits.join(E.roc_auc(points, fold="part"), "part")
+            .select("part.fold", "part.split", "n_rows", "auc", "accuracy"))
+
+
 def _union(parts):
     out = parts[0]
     for p in parts[1:]:
@@ -337,6 +360,18 @@ def boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 50) -> Dat
             .withColumn("prediction", (F.col("probability") >= 0.5).cast("bigint")))
 
 
+def _saved_survival_model(fit_rows: DataFrame, path: str, max_iter: int) -> PipelineModel:
+    """Fit the project chain with boosted trees, save it as one folder and load it from there."""
+    stages = project_feature_stages() + [
+        SelectKBest(20),
+        Projection(columns=None, k=15, center=True, prefix="pc"),
+        VectorAssembler(inputCols=[f"pc_{i}" for i in range(1, 16)], outputCol="features"),
+        gbt(max_iter=max_iter, label="survived"),
+    ]
+    fit_chain(stages, fit_rows.withColumn("survived", F.col("survived").cast("double"))).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def survival_model_fit_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                max_iter: int = 50) -> DataFrame:
     """Fits the whole project chain and boosted trees on 80% of training rows, then predicts.
@@ -348,15 +383,7 @@ def survival_model_fit_predict(spark: SparkSession, data_dir: str, out_dir: str
     out_dir = out_dir or scratch_path(spark, "survival_model")
     train, test = _project_rows(spark, data_dir)
     fit_rows = train.where(F.col("split") == "train").drop("split")
-    stages = project_feature_stages() + [
-        SelectKBest(20),
-        Projection(columns=None, k=15, center=True, prefix="pc"),
-        VectorAssembler(inputCols=[f"pc_{i}" for i in range(1, 16)], outputCol="features"),
-        gbt(max_iter=max_iter, label="survived"),
-    ]
-    fit_chain(stages, fit_rows.withColumn("survived", F.col("survived").cast("double"))) \
-        .write().overwrite().save(f"{out_dir}/model")
-    model = PipelineModel.load(f"{out_dir}/model")
+    model = _saved_survival_model(fit_rows, f"{out_dir}/model", max_iter)
     scored_train = model.transform(train.withColumn("survived", F.col("survived").cast("double")))
     answers = read_table(spark, data_dir, "answer_sheet")
     scored_test = materialise(model.transform(test).select(
@@ -374,6 +401,47 @@ def survival_model_fit_predict(spark: SparkSession, data_dir: str, out_dir: str
     return out.select(F.col("PassengerId").alias("passenger_id"), F.col("Survived").alias("survived"))
 
 
+def score_uploads(lines: DataFrame, model: PipelineModel, out_dir: str) -> DataFrame:
+    """Predict survival for the passengers of uploaded ``*_test.csv`` files, given as raw lines.
+
+    Writes ``quarantine`` (source_file, line_no, reason, line) with the rejected lines, to
+    which those without a passenger id belong, and ``predictions`` with one CSV folder per
+    upload.  Of lines with equal id in one file the first counts.  Returns source_file,
+    passenger_id and survived as written.
+    """
+    spark = lines.sparkSession
+    parsed = parse_lines(lines.where(F.col("source_file").endswith("_test.csv")))
+    nameless = (F.col("status") == "valid") & F.col("passenger_id").isNull()
+    parsed = materialise(parsed.withColumns({"reason": F.when(nameless, "PassengerId is missing").otherwise(F.col("reason")),
+                                             "status": F.when(nameless, "rejected").otherwise(F.col("status"))}))
+    quarantine_rows(parsed).write.parquet(f"{out_dir}/quarantine")
+    rows = valid_rows(parsed).drop("survived")
+    fields = [c for c in rows.columns if c not in ("source_file", "passenger_id")]
+    first = (rows.groupBy("source_file", "passenger_id").agg(F.min_by(F.struct(*fields), "line_no").alias("first"))
+             .select("source_file", "passenger_id", "first.*").drop("line_no"))
+    scored = model.transform(first).select("source_file", F.col("passenger_id").alias("PassengerId"),
+                                           F.col("prediction").cast("bigint").alias("Survived"))
+    # Small uploads share a task and a large one is split.
+    scored.hint("rebalance", F.col("source_file")).write.partitionBy("source_file").option("header", True) \
+        .csv(f"{out_dir}/predictions")
+    return (spark.read.schema(f"{PREDICTION_SCHEMA}, source_file string").option("header", True)
+            .csv(f"{out_dir}/predictions")
+            .select("source_file", F.col("PassengerId").alias("passenger_id"), F.col("Survived").alias("survived")))
+
+
+def score_uploaded_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             max_iter: int = 50) -> DataFrame:
+    """Fit and save the survival model, then score uploaded files with a copy of the saved folder."""
+    out_dir = out_dir or scratch_path(spark, "uploads")
+    train = passengers(spark, data_dir, "train")
+    fit_rows = materialise(train.join(holdout_assignment(train.select("passenger_id")), "passenger_id")
+                           .where("split = 'train'").drop("split"))
+    _saved_survival_model(fit_rows, f"{out_dir}/fitted/model", max_iter)
+    copy_folder(spark, f"{out_dir}/fitted/model", f"{out_dir}/serving/model")
+    return score_uploads(read_table(spark, data_dir, "manifest_lines"), PipelineModel.load(f"{out_dir}/serving/model"),
+                         out_dir)
+
+
 # ---------------------------------------------------------------- smaller models
 
 def age_model_impute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,3 +182,38 @@ def test_out_of_bag_accuracy_covers_all_folds(spark, small_dir):
     assert sorted(out.index) == [0, 1, 2, 3, 4, 5]
     assert abs(out[0] - out.drop(0).mean()) < 1e-9
     assert (out > 0.55).all()
+
+
+def test_fold_scores_cover_fitted_and_validation_rows(spark, small_dir, tmp_path):
+    out = models.forest_fold_scores(spark, small_dir, str(tmp_path), trees=35).toPandas()
+    assert sorted(zip(out.fold, out.split)) == [(f, s) for f in range(1, 6) for s in ("train", "validation")]
+    wide = out.pivot(index="fold", columns="split")
+    n = passengers(spark, small_dir, "train").count()
+    assert wide["n_rows"]["validation"].sum() == n and (wide["n_rows"].sum(axis=1) == n).all()
+    assert (wide["auc"]["train"] >= wide["auc"]["validation"] - 0.02).all() and out.accuracy.between(0.5, 1).all()
+    assert spark.read.parquet(f"{tmp_path}/roc_curve").select("fold").distinct().count() == 5
+
+
+def test_uploads_are_scored_like_test_passengers(spark, small_dir, tmp_path):
+    """The upload is made up of test passengers' fields, a repeated id, a line without id and a broken one."""
+    import csv
+    import io
+    model = models._saved_survival_model(
+        passengers(spark, small_dir, "train"), f"{tmp_path}/model", max_iter=3)
+    test = passengers(spark, small_dir, "test").orderBy("passenger_id").limit(40)
+    fields = ["passenger_id", "pclass", "name", "sex", "age", "sibsp", "parch", "ticket", "fare", "cabin", "embarked"]
+    lines = []
+    for r in test.collect():
+        text = io.StringIO()
+        csv.writer(text, lineterminator="").writerow(["" if r[c] is None else r[c] for c in fields])
+        lines.append(text.getvalue())
+    extra = [lines[0].split(",", 1)[0] + ',3,"Doe, Mr. Al",male,,0,0,x,,,', ',3,"Doe, Mr. Al",male,,0,0,x,,,', "1,2"]
+    rows = [(f, i, line) for f in ("in/a_test.csv", "in/b_test.csv") for i, line in enumerate(lines + extra)]
+    rows.append(("in/c_train.csv", 0, lines[0]))
+    got = models.score_uploads(spark.createDataFrame(rows, "source_file string, line_no long, line string"), model,
+                               str(tmp_path)).toPandas()
+    want = {r["passenger_id"]: int(r["prediction"]) for r in model.transform(test).select("passenger_id", "prediction").collect()}
+    assert len(got) == 80 and set(got.source_file) == {"in/a_test.csv", "in/b_test.csv"}
+    assert all(want[p] == s for p, s in zip(got.passenger_id, got.survived))
+    bad = spark.read.parquet(f"{tmp_path}/quarantine").toPandas()
+    assert sorted(bad.reason) == ["PassengerId is missing"] * 2 + ["wrong field count"] * 2
