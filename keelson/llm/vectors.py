@@ -2,19 +2,21 @@
 
 Vectors start with their nearest neighbours inside small blocks of several random orders
 that keep close directions together.  Each refinement compares the neighbours of every
-vector with each other and keeps the closest.  Links are pairs whose cosine reaches the
-threshold.  An audit compares a fixed number of vectors with all others; more orders and
-refinements follow until the groups hold nearly all true links.
-
-A vector whose short list is full of links may have more.  As all its links lie in its own
-group, its list is widened to the group, and counted without comparing the members that are
-so close to the group's centre that they must all be linked.
+vector with each other and keeps the closest, until few lists change.  Links are pairs whose
+cosine reaches the threshold, and groups are what they connect.
+
+In a dense group, short lists are full of links and have no room for one that leads to another
+group.  So each vector has a second list, of its nearest vectors outside its group, and the
+search is repeated until it joins no more groups.  Links are then counted inside the groups,
+without comparing the members that are so close to the group's centre that they must all be
+linked.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ ORDERS = 8
 BLOCK = 512
 AUDITED = 256
 RECALL = 0.995
-MAX_PASSES = 4
+FEW = 0.01  # share of list entries whose change ends the refinement
 
 
 def _stack(column: pa.Array) -> np.ndarray:
@@ -55,40 +57,70 @@ def _prepared(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(run, "id long, key binary, vector binary")
 
 
-def _best(ids: np.ndarray, rows: np.ndarray, threshold: float, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each vector's ``width`` nearest among ``rows``, and its link to the first one that it links with."""
+def _spanning(link: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that connect all that ``link`` connects, without cycles."""
+    left, a, b = np.ones(len(link), bool), [], []
+    for root in np.flatnonzero(link.any(axis=1)):
+        waiting = [root] if left[root] else []
+        left[root] = False
+        while waiting:
+            at = waiting.pop()
+            new = np.flatnonzero(link[at] & left)
+            left[new] = False
+            waiting.extend(new)
+            a.append(np.full(len(new), at))
+            b.append(new)
+    none = np.zeros(0, np.int64)
+    return np.concatenate([none, *a]), np.concatenate([none, *b])
+
+
+def _best(ids: np.ndarray, groups: np.ndarray, rows: np.ndarray, threshold: float, width: int) -> tuple[np.ndarray, ...]:
+    """Each vector's ``width`` nearest among ``rows``, as many outside its group, and links that connect all linked ones."""
     cosine = rows @ rows.T
     cosine[ids[:, None] == ids[None, :]] = -2.0
     width = min(width, len(ids))
-    near = np.argpartition(-cosine, width - 1, axis=1)[:, :width]
-    near = np.concatenate([near, (cosine >= threshold).argmax(axis=1)[:, None]], axis=1)
-    a, b = np.repeat(np.arange(len(ids)), width + 1), near.ravel()
-    kept = cosine[a, b] > -1.5
-    return ids[a[kept]], ids[b[kept]], cosine[a, b][kept]
+    a, b = _spanning(cosine >= threshold)
+    a, b = [a], [b]
+    outside = groups[:, None] != groups[None, :]
+    for near in [cosine] if (outside | (cosine < -1.5)).all() else [cosine, np.where(outside, cosine, -2.0)]:
+        x, y = np.repeat(np.arange(len(ids)), width), np.argpartition(-near, width - 1, axis=1)[:, :width].ravel()
+        kept = near[x, y] > -1.5
+        a.append(x[kept])
+        b.append(y[kept])
+    a, b = np.concatenate(a), np.concatenate(b)
+    return ids[a], ids[b], cosine[a, b], outside[a, b]
 
 
-_EDGES = "a long, b long, cosine double"
+_EDGES = "a long, b long, cosine double, outside boolean"
 
 
 def _edge_batch(found: list[tuple]) -> pa.RecordBatch:
-    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "cosine"])
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 2 + [np.zeros(0), np.zeros(0, bool)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "cosine", "outside"])
+
+
+def _orders(planes: int, threshold: float) -> int:
+    """So many random orders that nearly all pairs at the threshold have equal codes in one of them."""
+    together = (1 - np.arccos(threshold) / np.pi) ** planes
+    return max(ORDERS, int(np.ceil(np.log(1 - RECALL) / np.log1p(-together)))) if together < 1 else ORDERS
 
 
 def _block_neighbours(points: DataFrame, planes: int, seed: int, threshold: float) -> DataFrame:
-    """Neighbours inside blocks of BLOCK vectors in each of ORDERS random orders."""
+    """Neighbours inside blocks of BLOCK vectors in each of several random orders."""
+    orders = _orders(planes, threshold)
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = _stack(batch.column("vector"))
-            for order in range(ORDERS):
+            for order in range(orders):
                 random = np.random.default_rng([seed, order]).standard_normal((rows.shape[1], planes + 1))
                 seen = rows @ random
                 code = (seen[:, :planes] > 0) @ (1 << np.arange(planes, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(rows), order)), pa.array(code.astype(np.int64)), pa.array(seen[:, -1]),
-                     batch.column("node"), batch.column("vector")], ["order", "code", "along", "node", "vector"])
+                     *[batch.column(c) for c in columns]], ["order", "code", "along", *columns])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -103,18 +135,25 @@ def _block_neighbours(points: DataFrame, planes: int, seed: int, threshold: floa
 
     def one(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
-        return _edge_batch([_best(table["node"].to_numpy(), _stack(table["vector"].combine_chunks()), threshold, NEIGHBOURS)])
+        return _edge_batch([_best(table["node"].to_numpy(), table["component"].to_numpy(),
+                                  _stack(table["vector"].combine_chunks()), threshold, NEIGHBOURS)])
 
-    keys = ["order", "code", "along", "node"]
-    return (points.select("node", "vector")
-            .mapInArrow(place, "order long, code long, along double, node long, vector binary")
-            .repartitionByRange(*keys).sortWithinPartitions(*keys).select("node", "vector").mapInArrow(compare, _EDGES))
+    keys, columns = ["order", "code", "along", "node"], ["node", "component", "vector"]
+    return (points.select(*columns)
+            .mapInArrow(place, "order long, code long, along double, node long, component long, vector binary")
+            .repartitionByRange(*keys).sortWithinPartitions(*keys).select(*columns).mapInArrow(compare, _EDGES))
 
 
-def _nearest(edges: DataFrame) -> DataFrame:
-    """The closest NEIGHBOURS of each vector."""
-    best = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "b")), asc=False), 1, NEIGHBOURS)
-    return edges.groupBy("a").agg(best.alias("near")).select("a", F.explode("near").alias("e")).select("a", "e.b", "e.cosine")
+def _nearest(graph: DataFrame, found: DataFrame) -> DataFrame:
+    """The closest NEIGHBOURS of each vector, and as many outside its group; ``fresh`` marks those not in ``graph``."""
+    edges = graph.select("a", "b", "cosine", "outside", F.lit(False).alias("fresh")).union(
+        found.select("a", "b", "cosine", "outside", F.lit(True)))
+    once = edges.repartition("a").groupBy("a", "b").agg(
+        F.max("cosine").alias("cosine"), F.max("outside").alias("outside"), F.min("fresh").alias("fresh"))
+    entry = F.struct("cosine", "b", "outside", "fresh")
+    first = lambda entries: F.slice(F.sort_array(F.collect_list(entries), asc=False), 1, NEIGHBOURS)
+    return (once.groupBy("a").agg(F.array_union(first(entry), first(F.when(F.col("outside"), entry))).alias("near"))
+            .select("a", F.explode("near").alias("e")).select("a", "e.b", "e.cosine", "e.outside", "e.fresh"))
 
 
 def _refined(graph: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
@@ -149,14 +188,14 @@ def _refined(graph: DataFrame, points: DataFrame, threshold: float) -> DataFrame
         table = table.slice(0, end)
         if not len(table):
             return []
-        centre, part, ids = (table[c].to_numpy() for c in ("centre", "part", "node"))
+        centre, part, ids, own = (table[c].to_numpy() for c in ("centre", "part", "node", "component"))
         rows = _stack(table["vector"].combine_chunks())
         cuts = np.flatnonzero((centre[1:] != centre[:-1]) | (part[1:] != part[:-1])) + 1
-        return [_best(ids[a:b], rows[a:b], threshold, 2) for a, b in zip([0, *cuts], [*cuts, len(ids)]) if b - a > 1]
+        return [_best(ids[a:b], own[a:b], rows[a:b], threshold, 2) for a, b in zip([0, *cuts], [*cuts, len(ids)]) if b - a > 1]
 
-    return (around.join(points.select(F.col("node"), "vector"), F.col("member") == F.col("node"))
+    return (around.join(points.select("node", "component", "vector"), F.col("member") == F.col("node"))
             .repartition("centre", "part").sortWithinPartitions("centre", "part")
-            .select("centre", "part", "node", "vector").mapInArrow(compare, _EDGES))
+            .select("centre", "part", "node", "component", "vector").mapInArrow(compare, _EDGES))
 
 
 def _recall(grouped: DataFrame, threshold: float) -> float:
@@ -262,24 +301,48 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: str =
 def _linked(points: DataFrame, size: int, n: int, threshold: float) -> DataFrame:
     """key, component and n_links of ``n`` vectors of one length."""
     planes = max(0, int(np.ceil(np.log2(max(1, n / BLOCK)))))
-    links = None
-    for turn in range(MAX_PASSES):
+    grouped = points.withColumn("component", F.col("node"))
+    graph, links = None, None
+    for turn in count():
         work = Workspace(points.sparkSession, f"nn-descent-{turn}")
-        start = work.save(_block_neighbours(points, planes, turn, threshold), "blocks")
-        graph = work.save(_nearest(start), "graph")
-        better = work.save(_refined(graph, points, threshold), "refined")
-        new = start.union(better).where(F.col("cosine") >= threshold).select("a", "b")
-        links = new if links is None else links.union(new)
-        groups = connected_components(links.distinct(), work)
-        grouped = work.save(points.join(groups, "node", "left").select(
+        found = work.save(_block_neighbours(grouped, planes, turn, threshold), "blocks")
+        graph = found.limit(0) if graph is None else _regrouped(graph, grouped)
+        for step in count():
+            new = found.where(F.col("cosine") >= threshold).select("a", "b", "outside")
+            links = new if links is None else links.union(new)
+            graph = work.save(_nearest(graph, found), f"graph-{step}")
+            fresh, entries = graph.agg(F.count_if("fresh"), F.count("*")).first()
+            if fresh <= FEW * entries:
+                break
+            found = work.save(_refined(graph, grouped, threshold), f"refined-{step}")
+        groups = connected_components(links.select("a", "b").distinct(), work)
+        before, grouped = grouped, work.save(points.join(groups, "node", "left").select(
             F.coalesce("component", "node").alias("component"), "node", "copies", "vector", "key"), "grouped")
-        if _recall(grouped.drop("copies", "key"), threshold) >= RECALL:
-            break
+        joined = _n_groups(before) > _n_groups(grouped)
+        if not joined or not _full(graph, threshold):
+            if _recall(grouped.drop("copies", "key"), threshold) >= RECALL:
+                break
     counts = _link_counts(grouped.drop("key"), size, threshold, work)
     return (grouped.join(counts, "node", "left")
             .select("key", "component", F.coalesce("n_links", F.col("copies") - 1).alias("n_links")))
 
 
+def _n_groups(grouped: DataFrame) -> int:
+    """A group is named by its smallest node."""
+    return grouped.where("node = component").count()
+
+
+def _full(graph: DataFrame, threshold: float) -> bool:
+    """Whether some vector's list has no room for more links."""
+    return not graph.where(F.col("cosine") >= threshold).groupBy("a").count().where(F.col("count") >= NEIGHBOURS).isEmpty()
+
+
+def _regrouped(graph: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The lists, with ``outside`` telling the present groups apart."""
+    own, other = (grouped.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
+    return graph.drop("outside").join(own, "a").join(other, "b").withColumn("outside", F.col("of_a") != F.col("of_b"))
+
+
 def vector_groups(embeddings: DataFrame) -> DataFrame:
     """One row per vector with its number of links and its group."""
     return link_vectors(embeddings).withColumnRenamed("id", "vec_id")

@@ -80,6 +80,21 @@ def test_vector_links_match_all_pairs(spark):
     assert all(out[i]["n_links"] == 0 and out[i]["kept"] for i, _ in odd)
 
 
+def test_dense_groups_joined_by_one_link_are_one(spark):
+    random = np.random.default_rng(6)
+    angle = np.radians(np.concatenate([np.zeros(700), [7, 23], np.full(700, 30)]))
+    rows = random.normal(size=(1402, 16)) * 0.01
+    rows[:, 0] += np.cos(angle)
+    rows[:, 1] += np.sin(angle)
+    rows = np.concatenate([rows, random.normal(size=(1500, 16))])
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    link = unit @ unit.T >= 0.95
+    assert link[:701, 701:1402].sum() == 1 and link[700, 701]
+    out = vectors.vector_groups(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")).toPandas().set_index("vec_id").sort_index()
+    assert (out.component_id[:1402] == 0).all() and (out.n_links == link.sum(axis=1) - 1).all()
+
+
 # Made-up credentials for the test; none of them opens anything.
 SECRETS = ['x Password: "abcdEFGH1234" y', "token=short", "token = " + "q" * 9 + " api_key:zz", "AKIA" + "A1B2" * 4 + " AKIAX",
            "é𝒳 " + "0a1b2c3d" * 5, None, "", "secret=" + "9f" * 20, "plain words only",
