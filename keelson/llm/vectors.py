@@ -7,7 +7,10 @@ cosine reaches the threshold, and groups are what they connect.
 
 In a dense group, short lists are full of links and have no room for one that leads to another
 group.  So each vector has a second list, of its nearest vectors outside its group, and the
-search is repeated until it joins no more groups.  Links are then counted inside the groups,
+search is repeated until it joins no more groups.  An audit compares drawn vectors with all
+others until enough of them have links; while too many of those links lead out of the groups,
+the search goes on with more random orders.  Where links are rare, the audit reaches all
+vectors, and the groups are exact.  Links are then counted inside the groups,
 without comparing the members that are so close to the group's centre that they must all be
 linked.
 """
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -31,6 +35,7 @@ NEIGHBOURS = 6
 ORDERS = 8
 BLOCK = 512
 AUDITED = 256
+LINKED = 200
 RECALL = 0.995
 FEW = 0.01  # share of list entries whose change ends the refinement
 
@@ -198,22 +203,44 @@ def _refined(graph: DataFrame, points: DataFrame, threshold: float) -> DataFrame
             .select("centre", "part", "node", "component", "vector").mapInArrow(compare, _EDGES))
 
 
-def _recall(grouped: DataFrame, threshold: float) -> float:
-    """The share of true links of AUDITED vectors, compared with all others, that lie inside groups."""
-    chosen = grouped.orderBy(F.xxhash64("node"), "node").limit(AUDITED).toArrow().combine_chunks()
-    ids, groups = chosen["node"].to_numpy(), chosen["component"].to_numpy()
-    rows = _stack(chosen["vector"].combine_chunks())
+def _audit(grouped: DataFrame, n: int, threshold: float, turn: int, work: Workspace) -> tuple[float, DataFrame]:
+    """The mean share of a vector's true links that lie inside its group, and links between groups.
+
+    Vectors are drawn and compared with all others until LINKED of them have links, or none
+    is left.  Each turn draws others.
+    """
+    slices = max(1, -(-n // AUDITED))
+    drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(slices))
+    done, shares, tables = 0, [], []
+    while done < slices and len(shares) < LINKED:
+        some = min(max(1, done), 16, slices - done)
+        chosen = grouped.where(drawn.between(done, done + some - 1)).select("node", "component", "vector").toArrow()
+        done += some
+        if len(chosen):
+            tables.append(work.save(_true_links(grouped, chosen.combine_chunks(), threshold), f"audit-{done}"))
+            inside = F.sum(F.col("n") * F.col("inside").cast("int"))
+            shares += [r["share"] for r in tables[-1].groupBy("a").agg((inside / F.sum("n")).alias("share")).collect()]
+    lost = reduce(DataFrame.union, tables).where("NOT inside").select("a", "b")
+    return (float(np.mean(shares)) if shares else 1.0), lost
+
+
+def _true_links(grouped: DataFrame, chosen: pa.Table, threshold: float) -> DataFrame:
+    """Links of the chosen vectors: one for each group that they lead to, with the number of them."""
+    ids, groups, vectors = chosen["node"].to_numpy(), chosen["component"].to_numpy(), _stack(chosen["vector"].combine_chunks())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                link = _stack(batch.column("vector")) @ rows.T >= threshold
-                link &= batch.column("node").to_numpy()[:, None] != ids[None, :]
-                inside = link & (batch.column("component").to_numpy()[:, None] == groups[None, :])
-                yield pa.RecordBatch.from_arrays([pa.array([int(link.sum())]), pa.array([int(inside.sum())])], ["links", "inside"])
+            for part in (batch.slice(at, 1024) for at in range(0, batch.num_rows, 1024)):
+                nodes, own = part.column("node").to_numpy(), part.column("component").to_numpy()
+                link = vectors @ _stack(part.column("vector")).T >= threshold
+                x, y = np.nonzero(link & (ids[:, None] != nodes[None, :]))
+                names, code = np.unique(own, return_inverse=True)
+                _, first, n = np.unique(x * len(names) + code[y], return_index=True, return_counts=True)
+                x, y = x[first], y[first]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[x]), pa.array(nodes[y]), pa.array(n), pa.array(groups[x] == own[y])],
+                                                 ["a", "b", "n", "inside"])
 
-    links, inside = grouped.mapInArrow(run, "links long, inside long").agg(F.sum("links"), F.sum("inside")).first()
-    return (inside or 0) / links if links else 1.0
+    return grouped.select("node", "component", "vector").mapInArrow(run, "a long, b long, n long, inside boolean")
 
 
 def _link_counts(grouped: DataFrame, size: int, threshold: float, work: Workspace) -> DataFrame:
@@ -308,25 +335,35 @@ def _linked(points: DataFrame, size: int, n: int, threshold: float) -> DataFrame
         found = work.save(_block_neighbours(grouped, planes, turn, threshold), "blocks")
         graph = found.limit(0) if graph is None else _regrouped(graph, grouped)
         for step in count():
-            new = found.where(F.col("cosine") >= threshold).select("a", "b", "outside")
+            new = found.where(F.col("cosine") >= threshold).select("a", "b")
             links = new if links is None else links.union(new)
             graph = work.save(_nearest(graph, found), f"graph-{step}")
             fresh, entries = graph.agg(F.count_if("fresh"), F.count("*")).first()
             if fresh <= FEW * entries:
                 break
             found = work.save(_refined(graph, grouped, threshold), f"refined-{step}")
-        groups = connected_components(links.select("a", "b").distinct(), work)
-        before, grouped = grouped, work.save(points.join(groups, "node", "left").select(
-            F.coalesce("component", "node").alias("component"), "node", "copies", "vector", "key"), "grouped")
+        before, grouped = grouped, _grouped(points, links)
         joined = _n_groups(before) > _n_groups(grouped)
         if not joined or not _full(graph, threshold):
-            if _recall(grouped.drop("copies", "key"), threshold) >= RECALL:
+            recall, lost = _audit(grouped, n, threshold, turn, work)
+            if not lost.isEmpty():
+                links = links.union(lost)
+                grouped = _grouped(points, links)
+            if recall >= RECALL:
                 break
     counts = _link_counts(grouped.drop("key"), size, threshold, work)
     return (grouped.join(counts, "node", "left")
             .select("key", "component", F.coalesce("n_links", F.col("copies") - 1).alias("n_links")))
 
 
+def _grouped(points: DataFrame, links: DataFrame) -> DataFrame:
+    """The vectors with the group that the links put them in."""
+    work = Workspace(points.sparkSession, "vector-groups")
+    groups = connected_components(links.distinct(), work)
+    return work.save(points.join(groups, "node", "left").select(
+        F.coalesce("component", "node").alias("component"), "node", "copies", "vector", "key"), "grouped")
+
+
 def _n_groups(grouped: DataFrame) -> int:
     """A group is named by its smallest node."""
     return grouped.where("node = component").count()

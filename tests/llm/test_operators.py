@@ -95,6 +95,15 @@ def test_dense_groups_joined_by_one_link_are_one(spark):
     assert (out.component_id[:1402] == 0).all() and (out.n_links == link.sum(axis=1) - 1).all()
 
 
+def test_audit_sees_rare_lost_links(spark):
+    random = np.random.default_rng(8)
+    rows = random.normal(size=(2000, 16))
+    rows[1990:] = rows[:10] * 2 + random.normal(size=(10, 16)) * 0.01
+    grouped = spark.createDataFrame([(i, i, v.tobytes()) for i, v in enumerate(rows)], "node long, component long, vector binary")
+    recall, lost = vectors._audit(grouped, 2000, 0.95, 0, vectors.Workspace(spark, "audit"))
+    assert recall == 0 and {tuple(sorted(r)) for r in lost.collect()} == {(i, 1990 + i) for i in range(10)}
+
+
 # Made-up credentials for the test; none of them opens anything.
 SECRETS = ['x Password: "abcdEFGH1234" y', "token=short", "token = " + "q" * 9 + " api_key:zz", "AKIA" + "A1B2" * 4 + " AKIAX",
            "é𝒳 " + "0a1b2c3d" * 5, None, "", "secret=" + "9f" * 20, "plain words only",
