@@ -32,6 +32,10 @@ KIND_ORDER = ["assign", "access", "hex", "entropy"]
 ALLOWED = (r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
            r"|^sha(1|256|384|512)[-_]|example|placeholder|^(x+|0+|(0?123456789)+0?)$")
 
+# Paths, slugs and names: words, numbers and numbered words, with separators between them.
+_PART = r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*[0-9]*|[A-Z]+[0-9]*|[0-9]+[a-z]{0,2})"
+WORDY = rf"^[+/_=-]*{_PART}(?:[+/_=-]+{_PART})*[+/_=-]*$"
+
 
 @dataclass(frozen=True)
 class EntropyRule:
@@ -41,9 +45,12 @@ class EntropyRule:
     bits: float
 
 
+# The limits lie below nearly all random keys of a class: fewer different characters repeat more often.
 CLASSES = [
     EntropyRule(r"^[0-9a-fA-F]+$", r"[0-9].*[a-fA-F]|[a-fA-F].*[0-9]", 3.0),
-    EntropyRule(r"^[A-Za-z0-9+/_=-]+$", r"(?=.*[0-9].*[0-9].*[0-9])(?=.*[A-Z])(?=.*[a-z])", 3.8),
+    EntropyRule(r"^[a-z0-9+/_=-]+$", r"[0-9].*[a-z]|[a-z].*[0-9]", 3.3),
+    EntropyRule(r"^[A-Z0-9+/_=-]+$", r"[0-9].*[A-Z]|[A-Z].*[0-9]", 3.3),
+    EntropyRule(r"^[A-Za-z0-9+/_=-]+$", r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", 3.6),
 ]
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
@@ -113,7 +120,7 @@ def _random_looking(word: Column) -> Column:
     least = F.lit(None).cast("double")
     for rule in reversed(CLASSES):
         least = F.when(word.rlike(rule.charset) & word.rlike(rule.also), F.lit(rule.bits)).otherwise(least)
-    return F.when(least.isNull() | word.rlike(ALLOWED), F.lit(False)).otherwise(peak_entropy(word) >= least)
+    return F.when(least.isNull() | word.rlike(ALLOWED) | word.rlike(WORDY), F.lit(False)).otherwise(peak_entropy(word) >= least)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -124,6 +124,15 @@ def test_secret_rules_match_a_plain_scan(spark):
     assert out[9]["spans"] == "entropy:4:28" and out[10]["spans"] == ""
 
 
+def test_random_keys_of_any_alphabet_are_found(spark):
+    # Made-up keys for the test: lower case, upper case, and mixed case with one digit; then harmless names.
+    keys = ["k3v9x0q2m7r4t8w1z5bn", "JBSWY3DPEHPK3PXQ7MZN2RTK", "aZkPqxQnmBvNrcTdwRjyLg7e"]
+    names = ["ten-ways-to-build-a-website-in-2024", "images/2020/05/Summer12/thumbnail_3", "internationalization2024"]
+    docs = spark.createDataFrame([(i, f"see {w} end") for i, w in enumerate(keys + names)], "doc_id long, text string")
+    out = {r["doc_id"]: r["spans"] for r in secrets.secret_report(docs).collect()}
+    assert out == {i: f"entropy:4:{4 + len(w)}" if w in keys else "" for i, w in enumerate(keys + names)}
+
+
 def test_masking_leaves_other_text(spark):
     docs = spark.createDataFrame([(1, SECRETS[0]), (2, "plain"), (3, None)], "doc_id long, text string")
     assert {r[0]: r[1] for r in secrets.mask_secrets(docs).collect()} == {1: 'x [secret]" y', 2: "plain", 3: None}
