@@ -40,7 +40,7 @@ from keelson.plans.imputation import fill_age_by_sex_class, fill_fare_from_cohor
 from keelson.plans.tables import holdout_assignment, stratified_fold_assignment
 from keelson.session import scratch_path
 from keelson.sources.manifest import parse_lines, quarantine_rows, valid_rows
-from keelson.sources.sinks import PREDICTION_SCHEMA, copy_folder, read_predictions, write_predictions, write_table
+from keelson.sources.sinks import PREDICTION_SCHEMA, read_predictions, write_predictions, write_table
 from keelson.sources.tables import passengers, read_table, stack_by_name
 
 log = logging.getLogger("keelson")
@@ -431,13 +431,12 @@ def score_uploads(lines: DataFrame, model: PipelineModel, out_dir: str) -> DataF
 
 def score_uploaded_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              max_iter: int = 50) -> DataFrame:
-    """Fit and save the survival model, then score uploaded files with a copy of the saved folder."""
+    """Fit and save the survival model, then score uploaded files with a copy of the saved model."""
     out_dir = out_dir or scratch_path(spark, "uploads")
     train = passengers(spark, data_dir, "train")
     fit_rows = materialise(train.join(holdout_assignment(train.select("passenger_id")), "passenger_id")
                            .where("split = 'train'").drop("split"))
-    _saved_survival_model(fit_rows, f"{out_dir}/fitted/model", max_iter)
-    copy_folder(spark, f"{out_dir}/fitted/model", f"{out_dir}/serving/model")
+    _saved_survival_model(fit_rows, f"{out_dir}/fitted/model", max_iter).write().save(f"{out_dir}/serving/model")
     return score_uploads(read_table(spark, data_dir, "manifest_lines"), PipelineModel.load(f"{out_dir}/serving/model"),
                          out_dir)
 

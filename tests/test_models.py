@@ -217,3 +217,16 @@ def test_uploads_are_scored_like_test_passengers(spark, small_dir, tmp_path):
     assert all(want[p] == s for p, s in zip(got.passenger_id, got.survived))
     bad = spark.read.parquet(f"{tmp_path}/quarantine").toPandas()
     assert sorted(bad.reason) == ["PassengerId is missing"] * 2 + ["wrong field count"] * 2
+
+
+def test_serving_copy_is_written_by_tasks(spark, small_dir, tmp_path, monkeypatch):
+    def small(fit_rows, path, max_iter):
+        stage = models.GroupMedianImputer("fare", ["pclass"], output="median_fare")
+        models.PipelineModel([stage.fit(fit_rows)]).write().save(path)
+        return models.PipelineModel.load(path)
+
+    monkeypatch.setattr(models, "_saved_survival_model", small)
+    monkeypatch.setattr(models, "score_uploads", lambda lines, model, out_dir: model)
+    models.score_uploaded_manifests(spark, small_dir, str(tmp_path))
+    fitted, serving = ({p.name for p in (tmp_path / name).rglob("part-*.parquet")} for name in ("fitted", "serving"))
+    assert fitted and serving and not fitted & serving
