@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.llm import decontaminate, html, language, lm, mixing, neardup, quality, secrets, vectors
+from keelson.llm import (decontaminate, html, infill, language, lm, mixing, neardup, quality, secrets, tokens, vectors,
+                         whitening)
 from keelson.sources.tables import read_table
 
 
@@ -43,3 +46,16 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.secret_report(read_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return tokens.token_report(read_table(spark, data_dir, "documents"), model)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return whitening.whitening_report(read_table(spark, data_dir, "embeddings"))
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return infill.infill_report(read_table(spark, data_dir, "documents"))
