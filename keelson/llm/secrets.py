@@ -30,27 +30,28 @@ KIND_ORDER = ["assign", "access", "hex", "entropy"]
 
 # Harmless strings of high entropy: UUIDs, integrity digests, data URIs' type names, placeholders.
 ALLOWED = (r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-           r"|^sha(1|256|384|512)[-_]|example|placeholder|^(x+|0+|(0?123456789)+0?)$")
+           r"|^sha(1|256|384|512)[-_]|example|placeholder|^(?:x+|0+|(?:0?123456789)++0?)$")
 
-# Paths, slugs and names: words, numbers and numbered words, with separators between them.
-_PART = r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*[0-9]*|[A-Z]+[0-9]*|[0-9]+[a-z]{0,2})"
-WORDY = rf"^[+/_=-]*{_PART}(?:[+/_=-]+{_PART})*[+/_=-]*$"
+# Paths, slugs and names: words, numbers and numbered words, with separators between them.  Repeated
+# groups are possessive: others are matched by recursion, which long strings take beyond the stack.
+_PART = r"(?:[A-Z]?[a-z]++(?:[A-Z][a-z]{2,}+)*+[0-9]*+|[A-Z]++[0-9]*+|[0-9]++[a-z]{0,2}+)"
+WORDY = rf"^[+/_=-]*+{_PART}(?:[+/_=-]++{_PART})*+[+/_=-]*+$"
 
 
 @dataclass(frozen=True)
 class EntropyRule:
-    """A character class, what its strings must also match, and the least bits per character."""
+    """A character class, the letters of which its strings must hold one besides a digit, and the least bits per character."""
     charset: str
-    also: str
+    letters: str
     bits: float
 
 
 # The limits lie below nearly all random keys of a class: fewer different characters repeat more often.
 CLASSES = [
-    EntropyRule(r"^[0-9a-fA-F]+$", r"[0-9].*[a-fA-F]|[a-fA-F].*[0-9]", 3.0),
-    EntropyRule(r"^[a-z0-9+/_=-]+$", r"[0-9].*[a-z]|[a-z].*[0-9]", 3.3),
-    EntropyRule(r"^[A-Z0-9+/_=-]+$", r"[0-9].*[A-Z]|[A-Z].*[0-9]", 3.3),
-    EntropyRule(r"^[A-Za-z0-9+/_=-]+$", r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]", 3.6),
+    EntropyRule(r"^[0-9a-fA-F]+$", "[a-fA-F]", 3.0),
+    EntropyRule(r"^[a-z0-9+/_=-]+$", "[a-z]", 3.3),
+    EntropyRule(r"^[A-Z0-9+/_=-]+$", "[A-Z]", 3.3),
+    EntropyRule(r"^[A-Za-z0-9+/_=-]+$", "[A-Za-z]", 3.6),
 ]
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
@@ -82,6 +83,11 @@ def _spans(text: Column, kind: str, pattern: str, keep) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(empty)
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def peak_entropy(word: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters of ``word``.
 
@@ -103,41 +109,42 @@ def peak_entropy(word: Column, window: int = WINDOW) -> Column:
                         F.when(state["seen"] >= window - 1, F.least(state["least"], total))
                         .otherwise(state["least"]).alias("least"))
 
-    def slide(chars):
-        letters = F.array_distinct(chars)
+    def slide(chars, letters):
         codes = F.transform(chars, lambda c: F.array_position(letters, c).cast("int") - 1)
-        before = F.concat(F.array_repeat(F.lit(None).cast("int"), window), codes)
-        start = F.struct(F.lit(0).alias("seen"), F.transform(letters, lambda _: F.lit(0)).alias("counts"),
-                         F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
-        moves = F.slice(F.arrays_zip(codes.alias("enters"), before.alias("leaves")), 1, F.size(chars))
-        return F.aggregate(moves, start, step, lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
+        return _bound(codes, lambda codes: F.aggregate(
+            F.arrays_zip(codes.alias("enters"), F.slice(F.concat(F.array_repeat(F.lit(None).cast("int"), window), codes), 1, F.size(codes))
+                         .alias("leaves")),
+            F.struct(F.lit(0).alias("seen"), F.transform(letters, lambda _: F.lit(0)).alias("counts"),
+                     F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least")),
+            step, lambda state: F.log2(F.lit(float(window))) - state["least"] / window))
 
-    return F.get(F.transform(F.array(F.split(word, "")), slide), 0)
+    return _bound(F.split(word, ""), lambda chars: _bound(F.array_distinct(chars), lambda letters: slide(chars, letters)))
 
 
 def _random_looking(word: Column) -> Column:
     """Whether a string reaches the entropy of its character class and is not allowed."""
     least = F.lit(None).cast("double")
     for rule in reversed(CLASSES):
-        least = F.when(word.rlike(rule.charset) & word.rlike(rule.also), F.lit(rule.bits)).otherwise(least)
+        least = F.when(word.rlike(rule.charset) & word.rlike(rule.letters) & word.rlike("[0-9]"), F.lit(rule.bits)).otherwise(least)
     return F.when(least.isNull() | word.rlike(ALLOWED) | word.rlike(WORDY), F.lit(False)).otherwise(peak_entropy(word) >= least)
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, text_col: str = "text", rules_col: str = "rule_spans", all_col: str = "secret_spans") -> DataFrame:
     """Append ``rule_spans`` and ``secret_spans``, both ordered by start and then kind.
 
     A span is (start, rank, end, word), rank being the place of its kind in
     KIND_ORDER.  ``secret_spans`` adds the entropy spans to those of the rules.
-    Every row is kept; columns of these names are replaced.
+    Every row is kept; columns of these names are replaced.  The time taken is
+    in proportion to the length of a text, also for one unbroken string.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rules = [_spans(text, kind, pattern, lambda w, p=pattern, g=group, n=least:
                     F.char_length(F.regexp_extract(w, p, g)) >= n)
              for kind, pattern, group, least in RULES]
-    out = docs.withColumn("rule_spans", F.array_sort(F.concat(*rules)))
+    out = docs.withColumn(rules_col, F.array_sort(F.concat(*rules)))
     extra = F.filter(_spans(text, "entropy", CANDIDATE, _random_looking),
-                     lambda s: ~F.exists("rule_spans", lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"])))
-    return out.withColumn("secret_spans", F.array_sort(F.concat("rule_spans", extra)))
+                     lambda s: ~F.exists(rules_col, lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"])))
+    return out.withColumn(all_col, F.array_sort(F.concat(rules_col, extra)))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
@@ -151,10 +158,10 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]"
                         F.when(new, F.concat(state["text"], between, F.lit(mask))).otherwise(state["text"])
                         .alias("text"))
 
-    masked = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+    masked = F.aggregate("_secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
                          lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text))))
-    found = find_secrets(docs, text_col)
-    return (found.withColumn(text_col, F.when(F.size("secret_spans") > 0, masked).otherwise(text))
+    found = find_secrets(docs, text_col, "_rule_spans", "_secret_spans")
+    return (found.withColumn(text_col, F.when(F.size("_secret_spans") > 0, masked).otherwise(text))
             .select(*docs.columns))
 
 
