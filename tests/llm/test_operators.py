@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import numpy as np
 import pytest
@@ -133,6 +134,21 @@ def test_random_keys_of_any_alphabet_are_found(spark):
     assert out == {i: f"entropy:4:{4 + len(w)}" if w in keys else "" for i, w in enumerate(keys + names)}
 
 
+def test_long_unbroken_strings_take_time_in_proportion(spark):
+    random = np.random.default_rng(1)
+    drawn = "".join(random.choice(list("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"), 1_000_000))
+    texts = ["ab1-" * 250_000, drawn, "Abc" * 300_000 + "1", "0123456789" * 100_000, "AbcDef9_" * 100_000]
+    begun = time.monotonic()
+    out = secrets.secret_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["spans"] for r in out} == {0: "", 1: "entropy:0:1000000", 2: "", 3: "hex:0:1000000", 4: ""}
+    assert time.monotonic() - begun < 120
+
+
+def test_masking_keeps_columns_named_like_spans(spark):
+    docs = spark.createDataFrame([(1, SECRETS[0], "mine")], "doc_id long, text string, secret_spans string")
+    assert secrets.mask_secrets(docs).collect() == [(1, 'x [secret]" y', "mine")]
+
+
 def test_masking_leaves_other_text(spark):
     docs = spark.createDataFrame([(1, SECRETS[0]), (2, "plain"), (3, None)], "doc_id long, text string")
     assert {r[0]: r[1] for r in secrets.mask_secrets(docs).collect()} == {1: 'x [secret]" y', 2: "plain", 3: None}
@@ -213,6 +229,37 @@ def test_main_text_of_pages(spark):
     assert out == {1: ("A & B\n\nOne two three\n\nFour", 26), 2: ("", 0), 3: ("plain text", 10)}
 
 
+BODY = "".join(f"<p>{w}</p>" for w in ["Some text of the article that is long enough.", "And some more of it."])
+LINES = ["Some text of the article that is long enough.", "And some more of it."]
+
+
+# Made-up pages whose layouts once hid part of the article.
+@pytest.mark.parametrize("page, lines", [
+    (f"<article><h1>Top</h1><section>{BODY}</section><section id=x>Two {BODY}</section><section class=b>{BODY * 2}</section></article>",
+     ["Top", *LINES, "Two", *LINES, *LINES * 2]),
+    (f"<main><section class=one>{BODY}</section><section class=two>{BODY}</section></main>", LINES * 2),
+    (f"<article><h1>Top</h1><p>Lead</p><div class=body>{BODY}</div></article><div>Imprint and address</div>", ["Top", "Lead", *LINES]),
+    (f'<article><svg-icon name="x"></svg-icon>{BODY}<svg viewBox="0"/><p>End</p></article>', [*LINES, "End"]),
+    (f'<div class="layout has-sidebar"><div class="sidebar">Links</div>{BODY}</div>', LINES),
+    (f'<article><h2 id="search-algorithms">Search</h2>{BODY}<section id="related-work">{BODY}</section></article>', ["Search", *LINES * 2]),
+    ("<article><p>As <math><mi>a</mi><mo>=</mo><mi>b</mi></math> <svg><text>no</text></svg>holds.</p></article>", ["As a=b holds."]),
+    (f'<div class="site-header">Name</div><main>{BODY}<ul class="comment-list"><li>Nice</ul></main><div class="sidebar_2">x</div>', LINES),
+    (f"<body><div class=text>{BODY}</div><div class=more><a href=a>Another story to read now</a></div></body>", LINES),
+])
+def test_all_of_an_article_is_kept(page, lines):
+    assert html.main_text(page) == "\n\n".join(lines)
+
+
+def test_pages_of_a_host_agree_on_the_container(spark):
+    # Made-up pages of one host: the short one alone would be read at its long list of hints.
+    story = lambda text: f"<body><div class=story><p>{text}</p></div><div class=hints><p>{'Hint. ' * 9}<a>{'More hints. ' * 9}</a></p></div></body>"
+    pages = [(i, "http://a.example/", story("A long story. " * 30), "x") for i in range(5)] + [(9, "http://a.example/9", story("Short."), "x")]
+    out = html.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string, host string"))
+    assert out.columns == ["page_id", "url", "html", "host", "text"]
+    assert {r["page_id"]: r["text"] for r in out.collect()} == {**{i: ("A long story. " * 30).strip() for i in range(5)}, 9: "Short."}
+    assert html.page_texts(out.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("damaged", [None, 37])
 def test_replicas_differ_only_where_damaged(spark, damaged):
     rows = [(i // 50, i, i, f"record {i}".encode()) for i in range(100)]
