@@ -30,6 +30,7 @@ from keelson.operators import evaluate as E
 from keelson.operators.base import fit_chain, materialise
 from keelson.operators.encoders import LevelEncoder, OneHot, QuantileBins, Standardise
 from keelson.operators.imputers import GroupMedianImputer
+from keelson.operators.isomap import Isomap
 from keelson.operators.labels import accuracy_counts, attach_answers
 from keelson.operators.reduce import Projection, SelectKBest, binned_mutual_information
 from keelson.operators.stages import (FOREST_PRESETS, AgeModelImputer, assemble, boosted_trees as gbt, forest,
@@ -475,3 +476,15 @@ def truncated_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     x = _filled_numeric(spark, data_dir)
     model = Projection(NUMERIC_FEATURES, 3, center=False, prefix="sv").fit(x)
     return model.transform(x).select("passenger_id", "sv_1", "sv_2", "sv_3")
+
+
+def isomap_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three coordinates per passenger that keep the distance along the graph of similar training passengers.
+
+    Test passengers are placed by the fitted graph.
+    """
+    train, test = passengers(spark, data_dir, "train"), passengers(spark, data_dir, "test")
+    model = fit_chain([Standardise(NUMERIC_FEATURES), row_stage("fill_null", value=-1), Isomap(NUMERIC_FEATURES, 3)],
+                      materialise(train.select("passenger_id", *NUMERIC_FEATURES)))
+    rows = train.select("passenger_id", *NUMERIC_FEATURES).unionByName(test.select("passenger_id", *NUMERIC_FEATURES))
+    return model.transform(rows).select("passenger_id", "iso_1", "iso_2", "iso_3")
