@@ -21,7 +21,9 @@ from typing import Callable
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.util import (DefaultParamsReader, DefaultParamsWriter, MLReadable,
                              MLReader, MLWritable, MLWriter)
+from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class FittedStage(Model, MLWritable, MLReadable):
@@ -89,6 +91,19 @@ class StageEstimator(Estimator):
         return type(self)(**self.config)
 
 
+ROWS_PER_PART = 100_000
+
+
+def fixed_layout(df: DataFrame, id_col: str = "passenger_id") -> DataFrame:
+    """The same rows, written in an order and in partitions that depend on their ids and number alone.
+
+    Tree learners draw their samples by a row's partition and place in it.  On rows laid out
+    this way the same data and seed give the same model, however the rows arrived.
+    """
+    parts = max(8, -(-df.count() // ROWS_PER_PART))
+    return materialise(df.repartition(parts, F.col(id_col)).sortWithinPartitions(id_col))
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Cut a lookup's lineage by writing it to the shared checkpoint folder."""
     from keelson.session import checkpoint_root
@@ -137,17 +152,21 @@ class FunctionStage(Transformer, MLWritable, MLReadable):
         return _R()
 
 
-def fit_chain(stages: list, dataset: DataFrame, checkpoint_every: int = 2):
+def fit_chain(stages: list, dataset: DataFrame, checkpoint_every: int = 2, id_col: str = "passenger_id"):
     """Fits ``stages`` in order, as ``Pipeline.fit`` does, and returns a PipelineModel.
 
     Every ``checkpoint_every`` fitted estimators the intermediate frame is
     checkpointed to the shared folder, so later fits read materialised rows
     instead of replaying every earlier join.  Checkpoints happen at fit time
     only; the returned model's transform stays lazy.
+
+    Stock learners are fitted on rows in a fixed layout by ``id_col``, if there is such a column.
     """
     from pyspark.ml import PipelineModel
     fitted, df, since = [], dataset, 0
     for i, stage in enumerate(stages):
+        if isinstance(stage, JavaEstimator) and id_col in df.columns:
+            df = fixed_layout(df, id_col)
         model = stage.fit(df) if isinstance(stage, Estimator) else stage
         fitted.append(model)
         if i == len(stages) - 1:

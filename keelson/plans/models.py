@@ -27,7 +27,7 @@ from keelson.functions.names import honorific
 from keelson.functions.random import hash_uniform
 from keelson.functions.titles import merged_title_group
 from keelson.operators import evaluate as E
-from keelson.operators.base import fit_chain, materialise
+from keelson.operators.base import fit_chain, fixed_layout, materialise
 from keelson.operators.encoders import LevelEncoder, OneHot, QuantileBins, Standardise
 from keelson.operators.imputers import GroupMedianImputer
 from keelson.operators.isomap import Isomap
@@ -108,7 +108,7 @@ def forest_matrix(features: DataFrame, extra_numeric: list[str] = ()) -> tuple[D
 def random_forest(spark: SparkSession, data_dir: str, presets=("single", "ensemble")) -> DataFrame:
     """Forests of the tutorial's presets fitted on all training rows, scoring test passengers."""
     x, _ = forest_matrix(_tutorial(spark, data_dir))
-    x = materialise(x.select("passenger_id", "origin", "features", "label"))
+    x = fixed_layout(x.select("passenger_id", "origin", "features", "label"))
     train_x, test_x = x.where(F.col("origin") == "train"), x.where(F.col("origin") == "test")
     out = None
     for preset in presets:
@@ -129,7 +129,7 @@ def _folded(spark, data_dir, extra: dict | None = None):
     train_rows = feats.where(F.col("origin") == "train").select("passenger_id", "survived")
     folds = stratified_fold_assignment(train_rows).select("passenger_id", "fold")
     x = x.join(folds, "passenger_id", "left")
-    x = materialise(x.select("passenger_id", "origin", "fold", "features", "label", "survived"))
+    x = fixed_layout(x.select("passenger_id", "origin", "fold", "features", "label", "survived"))
     return x, names
 
 
@@ -341,8 +341,7 @@ def _project_rows(spark, data_dir):
     train = passengers(spark, data_dir, "train")
     test = passengers(spark, data_dir, "test")
     split = holdout_assignment(train.select("passenger_id"))
-    train = materialise(train.join(split, "passenger_id"))
-    return train, test
+    return fixed_layout(train.join(split, "passenger_id")), test
 
 
 def boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 50) -> DataFrame:
@@ -351,7 +350,7 @@ def boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 50) -> Dat
     fit_rows = train.where(F.col("split") == "train").drop("split")
     chain = fit_chain(project_feature_stages(), fit_rows)
     levels = nominal_levels(chain)
-    ftr = materialise(chain.transform(fit_rows))
+    ftr = fixed_layout(chain.transform(fit_rows))
     numeric = [f.name for f in ftr.schema.fields if f.name not in ("passenger_id", "survived")
                and f.name not in levels and f.dataType.typeName() in ("long", "double", "integer")]
     model = gbt(max_iter=max_iter, max_bins=max(32, max(levels.values()) + 1), label="survived") \
@@ -361,15 +360,19 @@ def boosted_trees(spark: SparkSession, data_dir: str, max_iter: int = 50) -> Dat
             .withColumn("prediction", (F.col("probability") >= 0.5).cast("bigint")))
 
 
-def _saved_survival_model(fit_rows: DataFrame, path: str, max_iter: int) -> PipelineModel:
-    """Fit the project chain with boosted trees, save it as one folder and load it from there."""
+def _saved_survival_model(rows: DataFrame, path: str, max_iter: int) -> PipelineModel:
+    """Fit the project chain with boosted trees, save it as one folder and load it from there.
+
+    Every job that predicts survival fits by this function, so all give a passenger the same outcome.
+    """
     stages = project_feature_stages() + [
         SelectKBest(20),
         Projection(columns=None, k=15, center=True, prefix="pc"),
         VectorAssembler(inputCols=[f"pc_{i}" for i in range(1, 16)], outputCol="features"),
         gbt(max_iter=max_iter, label="survived"),
     ]
-    fit_chain(stages, fit_rows.withColumn("survived", F.col("survived").cast("double"))).write().overwrite().save(path)
+    rows = fixed_layout(rows).withColumn("survived", F.col("survived").cast("double"))
+    fit_chain(stages, rows).write().overwrite().save(path)
     return PipelineModel.load(path)
 
 
@@ -434,9 +437,8 @@ def score_uploaded_manifests(spark: SparkSession, data_dir: str, out_dir: str |
                              max_iter: int = 50) -> DataFrame:
     """Fit and save the survival model, then score uploaded files with a copy of the saved model."""
     out_dir = out_dir or scratch_path(spark, "uploads")
-    train = passengers(spark, data_dir, "train")
-    fit_rows = materialise(train.join(holdout_assignment(train.select("passenger_id")), "passenger_id")
-                           .where("split = 'train'").drop("split"))
+    train, _ = _project_rows(spark, data_dir)
+    fit_rows = train.where("split = 'train'").drop("split")
     _saved_survival_model(fit_rows, f"{out_dir}/fitted/model", max_iter).write().save(f"{out_dir}/serving/model")
     return score_uploads(read_table(spark, data_dir, "manifest_lines"), PipelineModel.load(f"{out_dir}/serving/model"),
                          out_dir)
