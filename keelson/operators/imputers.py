@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from keelson.operators.base import FittedStage, StageEstimator, materialise
 from keelson.operators.joins import hot_key_hashes, lookup_join
-from keelson.operators.quantiles import interpolated_quantiles_many
+from keelson.operators.quantiles import group_medians, interpolated_quantiles_many
 from keelson.operators.profile import is_numeric
 
 
@@ -60,11 +60,13 @@ class GroupMedianImputer(StageEstimator):
 
     def _fit(self, dataset: DataFrame) -> GroupMedianModel:
         c = self.config
-        x = F.col(c["column"])
-        x = F.when(~F.isnan(x), x)
-        med = F.percentile_approx(x, 0.5, c["accuracy"]) if c["approximate"] else F.median(x)
-        table = materialise(dataset.groupBy(*c["keys"]).agg(med.cast("double").alias(c["output"]),
-                                                            F.count(F.lit(1)).alias("__rows")))
+        if c["approximate"]:
+            value = F.nanvl(F.col(c["column"]).cast("double"), F.lit(None))
+            medians = dataset.groupBy(*c["keys"]).agg(F.percentile_approx(value, 0.5, c["accuracy"]).alias(c["output"]),
+                                                      F.count(F.lit(1)).alias("__rows"))
+        else:
+            medians = group_medians(dataset, c["keys"], c["column"], c["output"]).drop("n_values").withColumnRenamed("n_rows", "__rows")
+        table = materialise(medians)
         hot = hot_key_hashes(table, c["keys"], "__rows")
         return GroupMedianModel(state={**c, "hot": hot}, lookups={"medians": table})
 

@@ -121,3 +121,32 @@ def qcut(col: str | Column, edges, prefix: str) -> dict[str, Column]:
     lo = F.when(x.isNotNull(), F.element_at(arr, (b + 1).cast("int")))
     hi = F.when(x.isNotNull(), F.element_at(arr, (b + 2).cast("int")))
     return {f"{prefix}_bin": b, f"{prefix}_lo": lo, f"{prefix}_hi": hi}
+
+
+def group_medians(df: DataFrame, keys: list[str], col: str, output: str = "median_value") -> DataFrame:
+    """One row per group of ``keys`` with the median of ``col``, its number of values and of rows.
+
+    The median is the middle value, or the mean of the two middle ones; null for a group
+    without values.  NaN counts as missing, null keys form groups of their own.  Rows are first
+    counted per group and distinct value.  These counts are sorted into ranges over the cluster,
+    for all groups at once, and the ranges that hold a middle value are found from the totals of
+    each group and range.  So no task holds a whole group, however many values one group has.
+    """
+    value = F.nanvl(F.col(col).cast("double"), F.lit(None))
+    counts = df.groupBy(F.struct(*keys).alias("group"), value.alias("value")).agg(F.count("*").alias("rows"))
+    held = materialise(counts.repartitionByRange("group", "value").withColumn("part", F.spark_partition_id()))
+    # One row per group and range: a group has at most as many as there are partitions.
+    group = Window.partitionBy("group")
+    before = F.sum("values").over(group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = (held.groupBy("group", "part")
+              .agg(F.sum(F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)).alias("values"), F.sum("rows").alias("rows"))
+              .select("group", "part", "values", F.coalesce(before, F.lit(0)).alias("before"),
+                      F.sum("values").over(group).alias("n_values"), F.sum("rows").over(group).alias("n_rows"))
+              .withColumns({"low": F.floor((F.col("n_values") - 1) / 2), "high": F.floor(F.col("n_values") / 2)}))
+    middle = ranges.where("low < before + values AND high >= before").select("group", "part", "before", "low", "high")
+    end = F.col("before") + F.sum("rows").over(Window.partitionBy("group", "part").orderBy("value"))
+    ranked = held.where("value IS NOT NULL").join(middle, ["group", "part"]).withColumn("end", end)
+    at = lambda rank: F.max(F.when((F.col(rank) < F.col("end")) & (F.col(rank) >= F.col("end") - F.col("rows")), F.col("value")))
+    return (ranges.groupBy("group").agg(F.first("n_values").alias("n_values"), F.first("n_rows").alias("n_rows"))
+            .join(ranked.groupBy("group").agg(((at("low") + at("high")) / 2).alias("median")), "group", "left")
+            .select("group.*", F.col("median").alias(output), "n_values", "n_rows"))

@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from keelson.functions.features import deck_or_missing, family_size
 from keelson.functions.names import last_name
 from keelson.operators import profile as P
+from keelson.operators.quantiles import group_medians
 from keelson.plans.sql import BOTH, TRAIN, TRAIN_RAW, last_name as sql_last_name
 from keelson.sources.tables import both_passengers, one_per_key, passengers, read_table
 
@@ -109,10 +110,10 @@ def kernel_density_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_median_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median fare of each class and number of relatives, with the number of fares and passengers behind it."""
     rows = both_passengers(spark, data_dir)
-    return (rows.groupBy("pclass", "parch", "sibsp")
-            .agg(F.median("fare").alias("median_fare"), F.count("fare").alias("n_fares"),
-                 F.count(F.lit(1)).alias("n_rows")))
+    return (group_medians(rows, ["pclass", "parch", "sibsp"], "fare", "median_fare")
+            .withColumnRenamed("n_values", "n_fares"))
 
 
 def _all_rows(spark, data_dir):

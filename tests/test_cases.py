@@ -10,6 +10,7 @@ from keelson.functions.titles import (merged_title_group, woman_boy_man_by_honor
 from keelson.operators.encoders import LevelEncoder, QuantileBins, Standardise
 from keelson.operators.evaluate import fold_mean, roc_auc, roc_points
 from keelson.operators.imputers import GroupMedianImputer
+from keelson.operators.quantiles import group_medians
 from keelson.operators.target import GroupOutcomeRates, leave_one_out_rate
 from keelson.plans.features import RareKeyCollapse
 
@@ -175,3 +176,14 @@ def test_text_column_without_values_has_no_distinct_ones(spark):
     from keelson.operators.profile import describe_all
     df = spark.createDataFrame([(None, 1), (None, 2)], "t string, n long")
     assert {r["column_name"]: r["n_unique"] for r in describe_all(df).collect()} == {"t": 0, "n": None}
+
+
+def test_medians_of_groups_of_any_size(spark):
+    rows = [("big", None, float(i * i % 977)) for i in range(4001)] + [("big", 1, v) for v in (3.0, 1.0, None, float("nan"))]
+    rows += [(None, 1, 5.0), (None, 1, 5.0), (None, 1, 6.0), ("none", 2, None), ("one", 2, -1.5)]
+    df = spark.createDataFrame(rows, "name string, n int, x double").repartition(7)
+    got = {(r["name"], r["n"]): tuple(r)[2:] for r in group_medians(df, ["name", "n"], "x", "mid").collect()}
+    big = sorted(float(i * i % 977) for i in range(4001))[2000]
+    assert got == {("big", None): (big, 4001, 4001), ("big", 1): (2.0, 2, 4), (None, 1): (5.0, 3, 3),
+                   ("none", 2): (None, 0, 1), ("one", 2): (-1.5, 1, 1)}
+    assert group_medians(df.limit(0), ["name"], "x").count() == 0

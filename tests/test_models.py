@@ -2,8 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from keelson.operators import stages
+from keelson.operators.base import fit_chain
+from keelson.operators.imputers import GroupMedianImputer
+from keelson.operators.stages import probability_of_one
 from keelson.plans import models
 from keelson.sources.tables import passengers
 
@@ -230,3 +235,49 @@ def test_serving_copy_is_written_by_tasks(spark, small_dir, tmp_path, monkeypatc
     models.score_uploaded_manifests(spark, small_dir, str(tmp_path))
     fitted, serving = ({p.name for p in (tmp_path / name).rglob("part-*.parquet")} for name in ("fitted", "serving"))
     assert fitted and serving and not fitted & serving
+
+
+def test_fits_do_not_depend_on_how_rows_are_laid_out(spark, small_dir):
+    rows = passengers(spark, small_dir, "train").withColumn("survived", F.col("survived").cast("double"))
+    chain = lambda: [GroupMedianImputer("fare", ["pclass"]), stages.AgeModelImputer(num_trees=10), stages.row_stage("fill_null", value=-1),
+                     VectorAssembler(inputCols=FEATURES, outputCol="features"), stages.boosted_trees(max_iter=5, label="survived")]
+    a, b = (fit_chain(chain(), laid).transform(rows).select("passenger_id", "age_pred", probability_of_one().alias("p")).toPandas()
+            .set_index("passenger_id").sort_index() for laid in (rows.coalesce(1).orderBy("name"), rows.repartition(13, "ticket")))
+    np.testing.assert_allclose(a, b, atol=1e-9)
+    assert a.p.nunique() > 10
+
+
+def test_forests_of_both_presets_repeat(spark, small_dir, monkeypatch):
+    monkeypatch.setitem(stages.FOREST_PRESETS, "single", (12, 5, 4, 5))
+    monkeypatch.setitem(stages.FOREST_PRESETS, "ensemble", (10, 7, 6, 6))
+    runs = []
+    for parts in ("3", "8"):
+        monkeypatch.setattr(models, "passengers", lambda *a, n=int(parts): passengers(*a).repartition(n))
+        runs.append(models.random_forest(spark, small_dir).toPandas().sort_values(["preset", "passenger_id"], ignore_index=True))
+    assert runs[0].equals(runs[1])
+    n_test = passengers(spark, small_dir, "test").count()
+    assert runs[0].groupby("preset").passenger_id.nunique().to_dict() == {"single": n_test, "ensemble": n_test}
+    assert runs[0].probability.between(0, 1).all() and (runs[0].prediction == (runs[0].probability >= 0.5)).all()
+
+
+def test_survival_model_writes_predictions_and_accuracy(spark, small_dir, tmp_path):
+    out = models.survival_model_fit_predict(spark, small_dir, str(tmp_path), max_iter=3).toPandas()
+    assert out.passenger_id.is_unique and len(out) == passengers(spark, small_dir, "test").count()
+    assert set(out.survived) == {0, 1}
+    accuracy = spark.read.parquet(f"{tmp_path}/accuracy").toPandas().set_index("split").accuracy
+    assert set(accuracy.index) == {"train", "holdout", "answers"} and (accuracy > 0.55).all()
+
+
+def test_noise_ranks_low_among_the_features(spark, small_dir):
+    out = models.feature_importance(spark, small_dir, trees=14).toPandas().set_index("feature")
+    assert sorted(out["rank"]) == list(range(1, len(out) + 1)) and abs(out.mean_importance.sum() - 1) < 1e-9
+    assert out["rank"]["random"] > min(out["rank"]["sex_1"], out["rank"]["survival_rate"])
+
+
+def test_schema_profile_counts_every_column(spark, small_dir):
+    from keelson.plans.profiles import schema_profile
+    raw = spark.read.parquet(f"{small_dir}/train_passengers.parquet").toPandas()
+    got = schema_profile(spark, small_dir).toPandas().sort_values("ordinal")
+    assert list(got.column_name) == list(raw.columns) and list(got.ordinal) == list(range(1, raw.shape[1] + 1))
+    assert list(got.n_non_null) == list(raw.notna().sum()) and (got.n_rows == len(raw)).all()
+    assert list(got.data_type)[:5] == ["bigint", "bigint", "bigint", "string", "string"] and list(got.data_type)[-1] == "timestamp_ntz"
