@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from keelson.functions import features as X
 from keelson.functions.names import family_key, honorific
+from keelson.functions.random import hash_uniform
 from keelson.operators.base import materialise
 from keelson.operators.encoders import (DenseCodes, LevelEncoder, OneHot, QuantileBins,
                                         Standardise)
 from keelson.operators.quantiles import interpolated_quantiles_many, qcut
-from keelson.operators.target import (GroupOutcomeRates, apply_shared_rate, frequency,
-                                      shared_key_rates)
+from keelson.operators.target import (GroupOutcomeRates, OrderedTargetCodes, apply_shared_rate,
+                                      earlier_label_codes, frequency, shared_key_rates)
 from keelson.plans import sql as Q
 from keelson.sources.tables import both_passengers, passengers
 
@@ -137,6 +138,23 @@ def shared_key_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
                       "ticket_has_rate", "survival_rate", "survival_rate_na")
 
 
+def ordered_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets and families coded by the outcomes of earlier passengers in a random order.
+
+    So keys with many levels can feed a model without any passenger's own outcome leaking in.
+    Test passengers are coded by all training passengers.
+    """
+    train, test = (rows.withColumn("family", family_key("name")) for rows in _train_test(spark, data_dir))
+    train = materialise(train.select("passenger_id", "survived", "ticket", "family", hash_uniform(123, "passenger_id").alias("random")))
+    known, new = train, test.select("passenger_id", "ticket", "family")
+    for key in ("ticket", "family"):
+        known = earlier_label_codes(known, key, "random", output=f"{key}_code")
+        new = OrderedTargetCodes(key).fit(train).transform(new)
+    columns = ["passenger_id", "ticket_code", "family_code"]
+    return (known.select(F.lit("train").alias("origin"), *columns)
+            .unionByName(new.select(F.lit("test").alias("origin"), *columns)))
+
+
 # ---------------------------------------------------------------- statements of the results
 
 def _level_code_sql(col: str, cast: str, fill: str) -> str:
@@ -242,7 +260,25 @@ SELECT *, (family_survival_rate + ticket_survival_rate) / 2 AS survival_rate,
        (family_has_rate + ticket_has_rate) / 2.0 AS survival_rate_na FROM x
 """
 
+_EARLIER = f"ORDER BY {Q.uniform(123)}, passenger_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ORDERED_TARGET_ENCODE_SQL = f"""
+WITH r AS (SELECT *, regexp_replace(regexp_replace(split_part(split_part(name, '(', 1), ',', 1),
+                     '[!-/:-@\\[-`{{-~]', '', 'g'), '^\\s+|\\s+$', '', 'g') AS family FROM {Q.BOTH}),
+t AS (SELECT ticket, count(*) AS n, sum(survived) AS s FROM r WHERE origin = 'train' GROUP BY ticket),
+f AS (SELECT family, count(*) AS n, sum(survived) AS s FROM r WHERE origin = 'train' GROUP BY family)
+SELECT origin, passenger_id,
+       (coalesce(sum(survived) OVER (PARTITION BY ticket {_EARLIER}), 0) + 0.5)
+         / (count(*) OVER (PARTITION BY ticket {_EARLIER}) + 1) AS ticket_code,
+       (coalesce(sum(survived) OVER (PARTITION BY family {_EARLIER}), 0) + 0.5)
+         / (count(*) OVER (PARTITION BY family {_EARLIER}) + 1) AS family_code
+FROM r WHERE origin = 'train'
+UNION ALL
+SELECT origin, passenger_id, (coalesce(t.s, 0) + 0.5) / (coalesce(t.n, 0) + 1), (coalesce(f.s, 0) + 0.5) / (coalesce(f.n, 0) + 1)
+FROM r LEFT JOIN t ON r.ticket = t.ticket LEFT JOIN f ON r.family = f.family WHERE origin = 'test'
+"""
+
 SQL_ORACLES = {
+    "ordered_target_encode": ORDERED_TARGET_ENCODE_SQL,
     "encode_categorical": ENCODE_CATEGORICAL_SQL,
     "encode_numeric": ENCODE_NUMERIC_SQL,
     "label_encode": LABEL_ENCODE_SQL,

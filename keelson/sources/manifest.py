@@ -44,6 +44,12 @@ def _unquote(f: Column) -> Column:
     return F.nullif(v, F.lit(""))
 
 
+def split_fields(record: Column) -> Column:
+    """The fields of a CSV record, unquoted; empty ones are null."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT), F.lit(0))
+    return F.transform(fields, lambda f: _unquote(F.substring(f, F.lit(2), F.length(f))))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed rows with ``status`` ('valid', 'skipped' or 'rejected') and ``reason``."""
     clean = F.regexp_replace(F.regexp_replace(F.col("line"), r"^\x{FEFF}", ""), "[\r ]+$", "")
@@ -52,8 +58,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     header = F.when(is_train, F.lit(TRAIN_HEADER)).when(is_test, F.lit(TEST_HEADER))
     x = lines.select("source_file", "line_no", clean.alias("__line"),
                      F.when(is_train, 12).when(is_test, 11).alias("__want"), header.alias("__header"))
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "__line"), F.lit(_NEXT), F.lit(0))
-    x = x.withColumn("__f", F.transform(fields, lambda f: _unquote(F.substring(f, F.lit(2), F.length(f)))))
+    x = x.withColumn("__f", split_fields(F.col("__line")))
 
     def field(name: str) -> Column:
         tr = F.get(F.col("__f"), TRAIN_FIELDS.index(name))
