@@ -178,6 +178,48 @@ def test_benchmark_items_are_found_whole_and_changed(spark):
     assert found == {0: [1], 1: [1], 2: [], 3: [], 4: [], 5: [2], 6: []}
 
 
+def test_leaks_match_a_search_of_all_windows(spark):
+    """Items share instructions of several lengths; documents quote them whole, in part, changed, or without the instruction."""
+    random = np.random.default_rng(12)
+    instruction, items = made_up(50, 40), []
+    for i in range(240):
+        items.append([*instruction[:(0, 10, 20, 40)[i % 4]], *made_up(100 + i, int(random.integers(8, 45)))])
+    docs = []
+    for i, item in enumerate(items):
+        own = (0, 10, 20, 40)[i % 4]
+        changed = [w if random.random() > 0.02 else "zz" for w in item]
+        cut = int(random.integers(0, max(1, len(item) // 4)))
+        quote = [item, item[own:], changed, item[cut:], item[own:len(item) - cut // 2]][i % 5]
+        docs.append([*made_up(1000 + i, 30), *quote, *made_up(2000 + i, 30), *instruction[:15]])
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in items]
+    shared = {}
+    for s in sets:
+        for shingle in s:
+            shared[shingle] = shared.get(shingle, 0) + 1
+
+    def share(item, doc):
+        length, best = len(items[item]), 0.0
+        for at in range(max(1, len(doc) - length + 1)):
+            held = {tuple(doc[k:k + 5]) for k in range(at, min(at + length, len(doc)) - 4)} & sets[item]
+            best = max(best, sum(1 / shared[x] for x in held))
+        return best / sum(1 / shared[x] for x in sets[item])
+
+    expected = {i for i, doc in enumerate(docs) if share(i, doc) >= 0.8}
+    found = decontaminate.contamination_report(
+        spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")).collect()
+    got = {r["doc_id"] for r in found if r["doc_id"] in r["item_ids"]}
+    assert 120 < len(expected) < 240 and got <= expected and len(got) >= 0.99 * len(expected)
+    assert all(r["item_ids"] in ([], [r["doc_id"]]) for r in found)
+
+
+def test_a_text_that_repeats_an_item_is_searched_in_bounded_memory(spark):
+    item = made_up(60, 30)
+    docs = spark.createDataFrame([(1, " ".join([*item[:-3], "x"] * 20_000))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert decontaminate.contamination_report(docs, items).first()["item_ids"] == [7]
+
+
 def test_hamming_index_finds_all_within_radius():
     random = np.random.default_rng(3)
     prints = random.integers(0, 1 << 63, 300, dtype=np.uint64)
@@ -185,8 +227,8 @@ def test_hamming_index_finds_all_within_radius():
     for k, _ in enumerate(queries):
         for bit in random.choice(64, k % 20, replace=False):
             queries[k] ^= np.uint64(1) << np.uint64(bit)
-    a, b, _ = decontaminate.HammingIndex(prints).near(queries)
-    near = np.bitwise_count(queries[:, None] ^ prints[None, :]) <= decontaminate.RADIUS
+    a, b, _ = decontaminate.HammingIndex(prints, 18).near(queries)
+    near = np.bitwise_count(queries[:, None] ^ prints[None, :]) <= 18
     assert set(zip(a.tolist(), b.tolist())) == set(zip(*map(np.ndarray.tolist, np.nonzero(near))))
 
 
