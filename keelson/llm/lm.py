@@ -1,18 +1,22 @@
 """Scoring texts with a log-bilinear language model trained by noise-contrastive estimation.
 
 The model predicts a word from a linear mix of the vectors of the CONTEXT words before it.
-Its outputs are the VOCABULARY most frequent words of the corpus and one class for all
-others; a word of that class shares the class's probability by its frequency.  So every
-token has a normalised probability.
+Its vocabulary is every word seen at least sqrt(tokens) / SPREAD times in training.  So it
+grows with the corpus, but never beyond SPREAD * sqrt(tokens) words, which is what tasks and
+the driver hold of it.  Words of like frequency form classes, and a word's probability is that
+of its class times that of the word within the class.  All rarer words share one class by their
+frequency.  So every token has a normalised probability, at the cost of few words.
 
 Texts are packed into chunks of tokens.  Word counts of the whole corpus are formed from
 packed arrays: each chunk sends its distinct words once, split by ranges of the word hash,
 and gets the totals back.  All training chunks take part in the training: each partition
-improves the same starting weights on its own tokens, and the results are averaged by tokens.
+improves the same starting weights on its own tokens, and each word's vectors are averaged
+over the partitions by how often they were trained there.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,15 +28,17 @@ from pyspark.sql import functions as F
 from keelson.llm.storage import Workspace
 from keelson.llm.text import mix, text_chunks, token_hashes
 
-VOCABULARY = 255
+SPREAD = 32
 CONTEXT = 3
 WIDTH = 16
 NOISE = 24
+NOISE_WITHIN = 3
 CHUNK_TOKENS = 1 << 20
+CHUNKS_PER_TASK = 8
 WORDS_PER_RANGE = 1 << 18
 END = mix(np.array([12345], np.uint64))[0]
 
-_CHUNK = "chunk string, ids array<bigint>, held binary, lengths binary, tokens binary, words binary, counts binary"
+_CHUNK = "chunk string, ids array<bigint>, held binary, lengths binary, tokens binary, words binary, counts binary, learned long"
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
@@ -58,10 +64,11 @@ def _chunks(docs: DataFrame) -> DataFrame:
         counts = np.bincount(places[np.repeat(~held, lengths)], minlength=len(words))
         row = {"chunk": f"{TaskContext.get().partitionId()}-{number}", "ids": [i for p in parts for i in p[0]],
                "held": held.tobytes(), "lengths": lengths.astype(np.int32).tobytes(),
-               "tokens": places.astype(np.int32).tobytes(), "words": words.tobytes(), "counts": counts.tobytes()}
+               "tokens": places.astype(np.int32).tobytes(), "words": words.tobytes(), "counts": counts.tobytes(),
+               "learned": int(counts.sum())}
         return pa.RecordBatch.from_pylist([row], pa.schema([
             ("chunk", pa.string()), ("ids", pa.list_(pa.int64())), *[(c, pa.binary()) for c in (
-                "held", "lengths", "tokens", "words", "counts")]]))
+                "held", "lengths", "tokens", "words", "counts")], ("learned", pa.int64())]))
 
     return docs.mapInArrow(run, _CHUNK)
 
@@ -70,11 +77,11 @@ def _range_of(words: np.ndarray, ranges: int) -> np.ndarray:
     return ((words >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
 
 
-def _totals(chunks: DataFrame, ranges: int) -> DataFrame:
+def _totals(chunks: DataFrame, ranges: int, least: float) -> DataFrame:
     """For each chunk and range of word hashes, the corpus counts of the chunk's words, in order.
 
     One more row for each range, without a chunk, has its number of distinct training words
-    and its most frequent words with their counts.
+    and its words that occur ``least`` times or more, with their counts.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +99,7 @@ def _totals(chunks: DataFrame, ranges: int) -> DataFrame:
         counts = np.concatenate([np.frombuffer(c.as_buffer(), np.int64) for c in table["counts"]])
         distinct, places = np.unique(np.concatenate(words), return_inverse=True)
         total = np.bincount(places, counts, minlength=len(distinct)).astype(np.int64)
-        top = np.argsort(-total, kind="stable")[:VOCABULARY]
+        top = np.flatnonzero(total >= least)
         ends = np.cumsum([len(w) for w in words])
         answers = [a.tobytes() for a in np.split(total[places], ends[:-1])]
         n = len(answers)
@@ -101,19 +108,10 @@ def _totals(chunks: DataFrame, ranges: int) -> DataFrame:
             "chunk": pa.array([*table["chunk"].to_pylist(), None], pa.string()),
             "totals": pa.array([*answers, total[top].tobytes()], pa.binary()),
             "top": pa.array([None] * n + [distinct[top].tobytes()], pa.binary()),
-            "distinct": pa.array([0] * n + [int((total > 0).sum())], pa.int64()),
-            "tokens": pa.array([0] * n + [int(total.sum())], pa.int64())})
+            "distinct": pa.array([0] * n + [int((total > 0).sum())], pa.int64())})
 
     return (chunks.select("chunk", "words", "counts").mapInArrow(split, "range long, chunk string, words binary, counts binary")
-            .groupBy("range").applyInArrow(merge, "range long, chunk string, totals binary, top binary, distinct long, tokens long"))
-
-
-def _add_rows(target: np.ndarray, index: np.ndarray, values: np.ndarray) -> None:
-    """target[index] += values, where an index may occur many times."""
-    order = np.argsort(index, kind="stable")
-    index = index[order]
-    starts = np.flatnonzero(np.concatenate([[True], index[1:] != index[:-1]]))
-    target[index[starts]] += np.add.reduceat(values[order], starts, axis=0)
+            .groupBy("range").applyInArrow(merge, "range long, chunk string, totals binary, top binary, distinct long"))
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -123,125 +121,170 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
 
 
 class LogBilinear:
-    """Word vectors, output vectors, context mixes and biases; class VOCABULARY is any other word."""
+    """Vectors of words as context and as output, of word classes, and the mix of the context.
 
-    def __init__(self, frequencies: np.ndarray, seed: int = 1):
-        random = np.random.default_rng(seed)
-        n = len(frequencies)
-        self.noise = (frequencies + 1.0) / (frequencies + 1.0).sum()
-        self.inputs = random.normal(0, 0.3, (n, WIDTH)).astype(np.float32)
-        self.outputs = random.normal(0, 0.3, (n, WIDTH)).astype(np.float32)
-        self.mixes = np.full((CONTEXT, WIDTH), 1.0 / CONTEXT, np.float32)
-        self.bias = np.log(self.noise).astype(np.float32)
-
-    def weights(self) -> np.ndarray:
-        return np.concatenate([a.ravel() for a in (self.inputs, self.outputs, self.mixes, self.bias)])
-
-    def load(self, flat: np.ndarray) -> None:
-        at = 0
-        for name in ("inputs", "outputs", "mixes", "bias"):
-            old = getattr(self, name)
-            setattr(self, name, flat[at:at + old.size].reshape(old.shape).astype(np.float32))
-            at += old.size
-
-    def train(self, before: np.ndarray, words: np.ndarray, rate: float = 0.1, batch: int = 1024, seed: int = 0) -> None:
-        """One pass of noise-contrastive steps; the noise words are shared by a batch."""
+    ``counts`` are those of the vocabulary, the most frequent word first, and of all other words
+    together.  The last column of output vectors is a bias.  At the start, outputs have a bias
+    only, so each word is as likely as it is frequent.
+    """
+
+    def __init__(self, counts: np.ndarray, seed: int = 1):
+        n = len(counts)
+        counts = counts + 1.0
+        reach = np.cumsum(np.sqrt(counts[:-1]))
+        n_classes = int(np.ceil(np.sqrt(n)))
+        of = np.minimum(reach * n_classes / max(reach[-1:].sum(), 1.0), n_classes - 1).astype(np.int64)
+        self.class_of = np.append(np.unique(of, return_inverse=True)[1], len(np.unique(of))).astype(np.int32)
+        self.starts = np.searchsorted(self.class_of, np.arange(self.class_of[-1] + 2))
+        masses = np.add.reduceat(counts, self.starts[:-1])
+        self.noise = masses / masses.sum()
+        self.within = counts / masses[self.class_of]
+        self.cuts = np.cumsum([0, n, n, len(masses), CONTEXT])
+        self.table = np.zeros((self.cuts[-1], WIDTH + 1), np.float32)
+        inputs, outputs, classes, mixes = self.parts()
+        inputs[:, :WIDTH] = np.random.default_rng(seed).normal(0, 0.3, (n, WIDTH))
+        outputs[:, WIDTH], classes[:, WIDTH], mixes[:] = np.log(self.within), np.log(self.noise), 1.0 / CONTEXT
+
+    def parts(self) -> list[np.ndarray]:
+        """Views of the table: context vectors, output vectors, class vectors, mixes."""
+        return np.split(self.table, self.cuts[1:-1])
+
+    def predicted(self, before: np.ndarray) -> np.ndarray:
+        inputs, _, _, mixes = self.parts()
+        out = sum(inputs[before[:, j]] * mixes[j] for j in range(CONTEXT))
+        out[:, WIDTH] = 1.0
+        return out
+
+    def train(self, before: np.ndarray, words: np.ndarray, rate: float = 0.2, batch: int = 1024, seed: int = 0) -> np.ndarray:
+        """One pass of noise-contrastive steps; returns how often each row of the table was trained.
+
+        Noise classes are shared by a batch.  Noise words are drawn for each token from its class.
+        """
         random = np.random.default_rng(seed)
+        inputs, outputs, classes, mixes = self.parts()
         log_noise = np.log(NOISE * self.noise).astype(np.float32)
-        total = {k: np.full_like(getattr(self, k), 0.1) for k in ("inputs", "outputs", "mixes", "bias")}
+        log_within = np.log(NOISE_WITHIN * self.within).astype(np.float32)
+        reach = np.cumsum(self.within)
+        squares, seen = np.full_like(self.table, 0.1), np.zeros(len(self.table))
         drawn = random.choice(len(self.noise), ((len(words) + batch - 1) // batch, NOISE), p=self.noise)
         for k, at in enumerate(range(0, len(words), batch)):
             context, word, noise = before[at:at + batch], words[at:at + batch], drawn[k]
-            vectors = self.inputs[context]
-            predicted = (vectors * self.mixes).sum(axis=1)
-            true = (predicted * self.outputs[word]).sum(axis=1) + self.bias[word] - log_noise[word]
-            false = predicted @ self.outputs[noise].T + self.bias[noise] - log_noise[noise]
-            e_true = -0.5 * (1 - np.tanh(0.5 * true))
-            e_false = 0.5 * (1 + np.tanh(0.5 * false))
-            back = e_true[:, None] * self.outputs[word] + e_false @ self.outputs[noise]
-            grads = {k: np.zeros_like(v) for k, v in total.items()}
-            _add_rows(grads["outputs"], word, e_true[:, None] * predicted)
-            _add_rows(grads["outputs"], noise, e_false.T @ predicted)
-            _add_rows(grads["bias"], word, e_true)
-            _add_rows(grads["bias"], noise, e_false.sum(axis=0))
-            _add_rows(grads["inputs"], context.ravel(), (back[:, None, :] * self.mixes).reshape(-1, WIDTH))
-            grads["mixes"] += (back[:, None, :] * vectors).sum(axis=0)
-            for name, grad in grads.items():
-                grad /= len(word)
-                total[name] += grad ** 2 * len(word)
-                setattr(self, name, getattr(self, name) - rate * grad * np.sqrt(len(word)) / np.sqrt(total[name]))
+            own, mixed = self.class_of[word], self.predicted(context)
+            e_true = _sigmoid((mixed * classes[own]).sum(axis=1) - log_noise[own]) - 1
+            e_false = _sigmoid(mixed @ classes[noise].T - log_noise[noise])
+            back = e_true[:, None] * classes[own] + e_false @ classes[noise]
+
+            some = np.flatnonzero(self.starts[own + 1] - self.starts[own] > 1)
+            first, last = self.starts[own[some]], self.starts[own[some] + 1] - 1
+            places = own[some, None] + random.random((len(some), NOISE_WITHIN))
+            tried = np.column_stack([word[some], np.clip(np.searchsorted(reach, places), first[:, None], last[:, None])])
+            vectors = outputs[tried]
+            e_word = _sigmoid(np.einsum("bw,bkw->bk", mixed[some], vectors) - log_within[tried])
+            e_word[:, 0] -= 1
+            back[some] += np.einsum("bk,bkw->bw", e_word, vectors)
+            back[:, WIDTH] = 0
+
+            rows = [context.T.ravel(), self.cuts[1] + tried.ravel(), self.cuts[2] + own, self.cuts[2] + noise,
+                    self.cuts[3] + np.arange(CONTEXT)]
+            grads = [*[back * mixes[j] for j in range(CONTEXT)],
+                     (e_word[:, :, None] * mixed[some, None, :]).reshape(-1, WIDTH + 1), e_true[:, None] * mixed,
+                     e_false.T @ mixed, np.stack([(back * inputs[context[:, j]]).sum(axis=0) for j in range(CONTEXT)])]
+            rows, grads = np.concatenate(rows), np.concatenate(grads)
+            order = np.argsort(rows, kind="stable")
+            rows = rows[order]
+            firsts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+            grad, rows = np.add.reduceat(grads[order], firsts, axis=0), rows[firsts]
+            squares[rows] += grad ** 2
+            self.table[rows] -= rate * grad / np.sqrt(squares[rows])
+            seen[rows] += np.diff(firsts, append=len(order))
+        return seen
 
     def log10(self, before: np.ndarray, words: np.ndarray, batch: int = 8192) -> np.ndarray:
-        """Normalised log10 probabilities of the words' classes after their contexts."""
+        """Normalised log10 probabilities of the words after their contexts."""
+        _, outputs, classes, _ = self.parts()
         out = np.empty(len(words), np.float32)
+        own = self.class_of[words]
+        order = np.argsort(own, kind="stable")
         for at in range(0, len(words), batch):
-            predicted = (self.inputs[before[at:at + batch]] * self.mixes).sum(axis=1)
-            logits = predicted @ self.outputs.T + self.bias
-            own = logits[np.arange(len(logits)), words[at:at + batch]]
-            logits -= (peak := logits.max(axis=1, keepdims=True))
-            out[at:at + batch] = own - peak[:, 0] - np.log(np.exp(logits, out=logits).sum(axis=1))
+            some = order[at:at + batch]
+            mixed, group = self.predicted(before[some]), own[some]
+            out[some] = _log_share(mixed @ classes.T, group)
+            edges = np.flatnonzero(np.diff(group)) + 1
+            for a, b in zip([0, *edges], [*edges, len(some)]):
+                first, end = self.starts[group[a]], self.starts[group[a] + 1]
+                step = max(1, (1 << 22) // (end - first))
+                for a in range(a, b, step) if end - first > 1 else ():
+                    part = slice(a, min(b, a + step))
+                    out[some[part]] += _log_share(mixed[part] @ outputs[first:end].T, words[some[part]] - first)
         return out / np.float32(np.log(10))
 
 
-def _contexts(classes: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:
-    """The CONTEXT classes before each token of its text; ``start`` stands before the first."""
-    place = np.arange(len(classes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    out = np.full((len(classes), CONTEXT), start, np.int32)
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 * (1 + np.tanh(0.5 * x))
+
+
+def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log of each row's softmax at its chosen column."""
+    own = logits[np.arange(len(logits)), chosen]
+    logits -= (peak := logits.max(axis=1, keepdims=True))
+    return own - peak[:, 0] - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
+def _contexts(words: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:
+    """The CONTEXT words before each token of its text; ``start`` stands before the first."""
+    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    out = np.full((len(words), CONTEXT), start, np.int32)
     for j in range(CONTEXT):
-        out[j + 1:, j] = np.where(place[j + 1:] > j, classes[:len(classes) - j - 1], start)
+        out[j + 1:, j] = np.where(place[j + 1:] > j, words[:len(words) - j - 1], start)
     return out
 
 
 class _Vocabulary:
-    """Maps words to classes: the most frequent words in order of their hash, then all others."""
+    """Maps word hashes to their places in ``words``; all others have the place after the last."""
 
     def __init__(self, words: np.ndarray):
+        self.order = np.append(np.argsort(words), len(words)).astype(np.int32)
         self.words = np.sort(words)
 
-    def classes(self, words: np.ndarray) -> np.ndarray:
+    def places(self, words: np.ndarray) -> np.ndarray:
         if not len(self.words):
             return np.zeros(len(words), np.int32)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at, len(self.words)).astype(np.int32)
+        at = np.searchsorted(self.words, words)
+        return self.order[np.where(self.words[np.minimum(at, len(self.words) - 1)] == words, at, len(self.words))]
 
 
 def _decoded(row: dict, vocabulary: _Vocabulary) -> tuple[np.ndarray, ...]:
     held, lengths = np.frombuffer(row["held"], bool), np.frombuffer(row["lengths"], np.int32)
     tokens, words = np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["words"], np.uint64)
-    classes = vocabulary.classes(words)[tokens]
-    start = int(vocabulary.classes(np.array([END], np.uint64))[0])
-    return held, lengths, tokens, classes, _contexts(classes, lengths, start)
+    known = vocabulary.places(words)[tokens]
+    start = int(vocabulary.places(np.array([END], np.uint64))[0])
+    return held, lengths, tokens, known, _contexts(known, lengths, start)
 
 
 def _trained(chunks: DataFrame, model: LogBilinear, vocabulary: _Vocabulary) -> LogBilinear:
-    """Average of the weights that each partition's training tokens lead to, by number of tokens."""
+    """The model with each row of its table averaged over the partitions that trained it."""
     shared = chunks.sparkSession.sparkContext.broadcast((model, vocabulary))
-    width = 64
+    names = [f"w{i}" for i in range(WIDTH + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import copy
         own, words = copy.deepcopy(shared.value[0]), shared.value[1]
-        seen = 0
+        seen = np.zeros(len(own.table))
         for batch in batches:
             for row in _rows(batch):
-                held, lengths, _, classes, before = _decoded(row, words)
+                held, lengths, _, known, before = _decoded(row, words)
                 learn = np.repeat(~held, lengths)
                 if learn.any():
-                    own.train(before[learn], classes[learn])
-                    seen += int(learn.sum())
-        if seen:
-            flat = own.weights().astype(np.float64)
-            flat = np.pad(flat, (0, -len(flat) % width)).reshape(-1, width) * seen
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(np.full(len(flat), float(seen))),
-                                              *[pa.array(flat[:, i]) for i in range(width)]],
-                                             ["slot", "seen", *[f"w{i}" for i in range(width)]])
-
-    names = [f"w{i}" for i in range(width)]
+                    seen += own.train(before[learn], known[learn])
+        used = np.flatnonzero(seen)
+        weighted = own.table[used] * seen[used, None]
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used]), *[pa.array(c) for c in weighted.T]],
+                                         ["place", "seen", *names])
+
     parts = chunks.select("held", "lengths", "tokens", "words").mapInArrow(
-        run, "slot long, seen double, " + ", ".join(f"{n} double" for n in names))
-    rows = parts.groupBy("slot").agg(F.sum("seen"), *[F.sum(n) for n in names]).orderBy("slot").collect()
-    if rows:
-        model.load(np.concatenate([np.array(r[2:]) / r[1] for r in rows]))
+        run, "place long, seen double, " + ", ".join(f"{n} double" for n in names))
+    rows = parts.groupBy("place").agg(F.sum("seen").alias("seen"), *[F.sum(n).alias(n) for n in names]).toArrow()
+    model = copy.deepcopy(model)
+    model.table[rows["place"].to_numpy()] = np.column_stack([rows[n].to_numpy() for n in names]) / rows["seen"].to_numpy()[:, None]
     return model
 
 
@@ -255,24 +298,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "lm")
     chunks = work.save(_chunks(docs.select("doc_id", "text", "held_out")), "chunks")
-    distinct = chunks.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 0
-    totals = work.save(_totals(chunks, max(1, int(np.ceil(distinct / WORDS_PER_RANGE)))), "totals")
-    n_types, n_tokens = (int(x or 0) for x in totals.agg(F.sum("distinct"), F.sum("tokens")).first())
-
-    def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for top, total in zip(batch.column("top").to_pylist(), batch.column("totals").to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(top, np.int64)), pa.array(np.frombuffer(total, np.int64))],
-                                                 ["word", "n"])
-
-    frequent = (totals.where("chunk IS NULL").select("top", "totals").mapInArrow(tops, "word long, n long")
-                .where("n > 0").orderBy(F.desc("n"), "word").limit(VOCABULARY).collect())
-    words = np.array([r["word"] for r in frequent], np.int64).view(np.uint64)
-    order = np.argsort(words)
-    counts = np.array([r["n"] for r in frequent], np.float64)[order]
-    vocabulary = _Vocabulary(words)
-    others, other_types = n_tokens - counts.sum(), n_types - len(words)
-    model = LogBilinear(np.append(counts, others))
+    n_chunks, distinct, n_tokens = (int(x or 0) for x in chunks.agg(
+        F.count("*"), F.sum(F.octet_length("words") / 8), F.sum("learned")).first())
+    least = max(1.0, np.sqrt(n_tokens) / SPREAD)
+    totals = work.save(_totals(chunks, max(1, int(np.ceil(distinct / WORDS_PER_RANGE))), least), "totals")
+    ranges = totals.where("chunk IS NULL").select("top", "totals", "distinct").collect()
+    n_types = sum(r["distinct"] for r in ranges)
+    words = np.frombuffer(b"".join(r["top"] for r in ranges), np.uint64)
+    counts = np.frombuffer(b"".join(r["totals"] for r in ranges), np.int64)
+    order = np.lexsort([words, -counts])
+    vocabulary = _Vocabulary(words[order])
+    others, other_types = n_tokens - int(counts.sum()), n_types - len(words)
+    model = LogBilinear(np.append(counts[order], others))
     first = chunks.orderBy(F.xxhash64("chunk")).limit(1)
     model = _trained(chunks, _trained(first, model, vocabulary), vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast((model, vocabulary))
@@ -281,12 +318,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
         own, known_words = shared.value
         for batch in batches:
             for row in _rows(batch):
-                held, lengths, tokens, classes, before = _decoded(row, known_words)
+                held, lengths, tokens, known, before = _decoded(row, known_words)
                 count = np.concatenate([np.frombuffer(part["totals"], np.int64) for part in row["answers"]])[tokens]
                 base = np.log10((count + 0.5) / (n_tokens + 0.5 * (n_types + 1)))
-                rare = classes == len(known_words.words)
+                rare = known == len(known_words.words)
                 within = np.log10((count + 0.5) / (others + 0.5 * (other_types + 1)))
-                full = own.log10(before, classes) + np.where(rare, within, 0.0)
+                full = own.log10(before, known) + np.where(rare, within, 0.0)
                 starts = np.cumsum(lengths) - lengths
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["ids"], pa.int64()), pa.array(held), pa.array(lengths.astype(np.int64)),
@@ -295,9 +332,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
                      pa.array(np.add.reduceat(full.astype(np.float64), starts))],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    answers = work.save(totals.where("chunk IS NOT NULL").groupBy("chunk").agg(
-        F.array_sort(F.collect_list(F.struct("range", "totals"))).alias("answers")), "answers")
-    return chunks.drop("counts").join(answers, "chunk").mapInArrow(
+    answers = totals.where("chunk IS NOT NULL").groupBy("chunk").agg(
+        F.array_sort(F.collect_list(F.struct("range", "totals"))).alias("answers"))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, n_chunks // CHUNKS_PER_TASK)
+    chunks, answers = chunks.drop("counts", "learned").repartition(tasks, "chunk"), work.save(answers, "answers")
+    return chunks.join(answers.repartition(tasks, "chunk"), "chunk").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -3,6 +3,8 @@
 import hashlib
 import re
 import time
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -251,15 +253,47 @@ def test_language_without_letters_is_unknown(spark):
     assert all(0 <= r["score"] <= 1 for r in out.values())
 
 
-def test_language_model_is_normalised_and_base_is_exact(spark):
-    model = lm.LogBilinear(np.arange(1.0, 12.0))
-    before = np.tile(np.array([[1, 2, 3]]), (11, 1))
-    assert abs((10.0 ** model.log10(before, np.arange(11))).sum() - 1) < 1e-5
-    docs = spark.createDataFrame([(i, f"a b{i % 3} c") for i in range(40)] + [(99, None)], "doc_id long, text string")
-    out = lm.document_scores(docs).toPandas().set_index("doc_id")
-    assert len(out) == 41 and out.n_tokens[99] == 1 and (out.score < 0).all() and out.held_out.any()
-    learned = out[~out.held_out]
-    assert (out.train_tokens == learned.n_tokens.sum()).all() and (learned.n_known == learned.n_tokens).all()
+def test_language_model_is_normalised():
+    for n in (1, 2, 12, 400):
+        model = lm.LogBilinear(np.arange(float(n), 0.0, -1.0))
+        random = np.random.default_rng(n)
+        model.train(random.integers(0, n, (3000, 3)), random.integers(0, n, 3000))
+        before = np.tile(random.integers(0, n, (1, 3)), (n, 1))
+        assert abs((10.0 ** model.log10(before, np.arange(n)).astype(float)).sum() - 1) < 1e-4
+
+
+def _word_chains(n_docs, n_words, seed=3):
+    """Made-up texts in which each word is followed by one of four others."""
+    random = np.random.default_rng(seed)
+    follow = random.integers(0, n_words, (n_words, 4))
+    texts = []
+    for _ in range(n_docs):
+        at, words = random.integers(n_words), []
+        for choice in random.integers(0, 4, 200):
+            words.append(f"W{at}")
+            at = follow[at, choice]
+        texts.append("\t ".join(words))
+    return texts
+
+
+def test_language_model_against_brute_force(spark):
+    texts = [*_word_chains(600, 800), None, "", " \n", "unseen Words only", "w1 " * 300_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    out = lm.document_scores(docs).toPandas().set_index("doc_id").sort_index()
+    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for t in texts]
+    held = [zlib.crc32(str(i).encode()) % 5 == 1 for i in range(len(texts))]
+    counts = Counter(w for words, out_of in zip(tokens, held) if not out_of for w in words)
+    total = sum(counts.values())
+    base = [sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words) for words in tokens]
+    assert out.held_out.tolist() == held and out.n_tokens.tolist() == [len(w) for w in tokens]
+    assert out.n_known.tolist() == [sum(counts[w] > 0 for w in words) for words in tokens]
+    assert (out.train_tokens == total).all() and np.allclose(out.base_score, base, rtol=1e-9)
+    chains = out[out.held_out & (out.index < 600)]
+    assert (chains.score - chains.base_score).sum() / chains.n_tokens.sum() > 0.1
+
+
+def test_language_model_of_no_documents(spark):
+    assert lm.document_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 def test_main_text_of_pages(spark):
