@@ -30,7 +30,7 @@ from keelson.llm.text import mix, text_chunks, token_hashes
 
 SPREAD = 32
 CONTEXT = 3
-WIDTH = 16
+WIDTH = 15  # with a bias, 64 bytes
 NOISE = 24
 NOISE_WITHIN = 3
 CHUNK_TOKENS = 1 << 20
@@ -131,9 +131,8 @@ class LogBilinear:
     def __init__(self, counts: np.ndarray, seed: int = 1):
         n = len(counts)
         counts = counts + 1.0
-        reach = np.cumsum(np.sqrt(counts[:-1]))
-        n_classes = int(np.ceil(np.sqrt(n)))
-        of = np.minimum(reach * n_classes / max(reach[-1:].sum(), 1.0), n_classes - 1).astype(np.int64)
+        # Classes of an equal sum of square roots, and as many as that sum: the fewest outputs to compute per token.
+        of = np.floor(np.cumsum(np.sqrt(counts[:-1] / counts.sum()))).astype(np.int64)
         self.class_of = np.append(np.unique(of, return_inverse=True)[1], len(np.unique(of))).astype(np.int32)
         self.starts = np.searchsorted(self.class_of, np.arange(self.class_of[-1] + 2))
         masses = np.add.reduceat(counts, self.starts[:-1])
@@ -149,27 +148,43 @@ class LogBilinear:
         """Views of the table: context vectors, output vectors, class vectors, mixes."""
         return np.split(self.table, self.cuts[1:-1])
 
-    def predicted(self, before: np.ndarray) -> np.ndarray:
+    def predicted(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The context's vectors, and their mix, which outputs are compared with."""
         inputs, _, _, mixes = self.parts()
-        out = sum(inputs[before[:, j]] * mixes[j] for j in range(CONTEXT))
-        out[:, WIDTH] = 1.0
-        return out
+        vectors = inputs.take(before.T, axis=0)
+        mixed = np.einsum("jbw,jw->bw", vectors, mixes)
+        mixed[:, WIDTH] = 1.0
+        return vectors, mixed
 
-    def train(self, before: np.ndarray, words: np.ndarray, rate: float = 0.2, batch: int = 1024, seed: int = 0) -> np.ndarray:
+    def train(self, before: np.ndarray, words: np.ndarray, rate: float = 0.2, batch: int = 2048, seed: int = 0) -> np.ndarray:
         """One pass of noise-contrastive steps; returns how often each row of the table was trained.
 
         Noise classes are shared by a batch.  Noise words are drawn for each token from its class.
         """
         random = np.random.default_rng(seed)
-        inputs, outputs, classes, mixes = self.parts()
+        _, outputs, classes, mixes = self.parts()
         log_noise = np.log(NOISE * self.noise).astype(np.float32)
         log_within = np.log(NOISE_WITHIN * self.within).astype(np.float32)
         reach = np.cumsum(self.within)
-        squares, seen = np.full_like(self.table, 0.1), np.zeros(len(self.table))
+        squares, seen = np.full(len(self.table), 0.1, np.float32), np.zeros(len(self.table))
+
+        def step(part: int, rows: np.ndarray, grads: np.ndarray) -> None:
+            """Move the rows of one part of the table against their gradients; a row may occur many times."""
+            if not len(rows):
+                return
+            order = np.argsort(rows.astype(np.int32))
+            rows = rows[order]
+            firsts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+            grad, rows = np.add.reduceat(grads.take(order, axis=0), firsts, axis=0), rows[firsts] + self.cuts[part]
+            squares[rows] += np.einsum("rw,rw->r", grad, grad) / (WIDTH + 1)
+            grad *= (rate / np.sqrt(squares[rows]))[:, None]
+            self.table[rows] -= grad
+            seen[rows] += np.diff(firsts, append=len(order))
+
         drawn = random.choice(len(self.noise), ((len(words) + batch - 1) // batch, NOISE), p=self.noise)
         for k, at in enumerate(range(0, len(words), batch)):
             context, word, noise = before[at:at + batch], words[at:at + batch], drawn[k]
-            own, mixed = self.class_of[word], self.predicted(context)
+            own, (near, mixed) = self.class_of[word], self.predicted(context)
             e_true = _sigmoid((mixed * classes[own]).sum(axis=1) - log_noise[own]) - 1
             e_false = _sigmoid(mixed @ classes[noise].T - log_noise[noise])
             back = e_true[:, None] * classes[own] + e_false @ classes[noise]
@@ -184,22 +199,14 @@ class LogBilinear:
             back[some] += np.einsum("bk,bkw->bw", e_word, vectors)
             back[:, WIDTH] = 0
 
-            rows = [context.T.ravel(), self.cuts[1] + tried.ravel(), self.cuts[2] + own, self.cuts[2] + noise,
-                    self.cuts[3] + np.arange(CONTEXT)]
-            grads = [*[back * mixes[j] for j in range(CONTEXT)],
-                     (e_word[:, :, None] * mixed[some, None, :]).reshape(-1, WIDTH + 1), e_true[:, None] * mixed,
-                     e_false.T @ mixed, np.stack([(back * inputs[context[:, j]]).sum(axis=0) for j in range(CONTEXT)])]
-            rows, grads = np.concatenate(rows), np.concatenate(grads)
-            order = np.argsort(rows, kind="stable")
-            rows = rows[order]
-            firsts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-            grad, rows = np.add.reduceat(grads[order], firsts, axis=0), rows[firsts]
-            squares[rows] += grad ** 2
-            self.table[rows] -= rate * grad / np.sqrt(squares[rows])
-            seen[rows] += np.diff(firsts, append=len(order))
+            to_mixes = np.einsum("bw,jbw->jw", back, near)
+            step(0, context.T.ravel(), (back * mixes[:, None]).reshape(-1, WIDTH + 1))
+            step(1, tried.ravel(), (e_word[:, :, None] * mixed[some, None]).reshape(-1, WIDTH + 1))
+            step(2, np.concatenate([own, noise]), np.concatenate([e_true[:, None] * mixed, e_false.T @ mixed]))
+            step(3, np.arange(CONTEXT), to_mixes)
         return seen
 
-    def log10(self, before: np.ndarray, words: np.ndarray, batch: int = 8192) -> np.ndarray:
+    def log10(self, before: np.ndarray, words: np.ndarray, batch: int = 1024) -> np.ndarray:
         """Normalised log10 probabilities of the words after their contexts."""
         _, outputs, classes, _ = self.parts()
         out = np.empty(len(words), np.float32)
@@ -207,12 +214,12 @@ class LogBilinear:
         order = np.argsort(own, kind="stable")
         for at in range(0, len(words), batch):
             some = order[at:at + batch]
-            mixed, group = self.predicted(before[some]), own[some]
+            mixed, group = self.predicted(before[some])[1], own[some]
             out[some] = _log_share(mixed @ classes.T, group)
             edges = np.flatnonzero(np.diff(group)) + 1
             for a, b in zip([0, *edges], [*edges, len(some)]):
                 first, end = self.starts[group[a]], self.starts[group[a] + 1]
-                step = max(1, (1 << 22) // (end - first))
+                step = max(1, (1 << 18) // (end - first))
                 for a in range(a, b, step) if end - first > 1 else ():
                     part = slice(a, min(b, a + step))
                     out[some[part]] += _log_share(mixed[part] @ outputs[first:end].T, words[some[part]] - first)
