@@ -7,10 +7,10 @@ cosine reaches the threshold, and groups are what they connect.
 
 In a dense group, short lists are full of links and have no room for one that leads to another
 group.  So each vector has a second list, of its nearest vectors outside its group, and the
-search is repeated until it joins no more groups.  An audit compares drawn vectors with all
-others until enough of them have links; while too many of those links lead out of the groups,
-the search goes on with more random orders.  Where links are rare, the audit reaches all
-vectors, and the groups are exact.  Links are then counted inside the groups,
+search is repeated until it joins no more groups.  An audit then compares about AUDITED drawn
+vectors with all others, half of them from those whose nearest found neighbour is about as far
+as a link may be.  While too many of their links lead out of the groups, the search goes on with
+more random orders.  The measured recall is logged.  Links are then counted inside the groups,
 without comparing the members that are so close to the group's centre that they must all be
 linked.
 """
@@ -18,8 +18,8 @@ linked.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -34,8 +34,8 @@ THRESHOLD = 0.95
 NEIGHBOURS = 6
 ORDERS = 8
 BLOCK = 512
-AUDITED = 256
-LINKED = 200
+AUDITED = 4096
+MARGIN = 0.03  # cosines this close to the threshold count as near it
 RECALL = 0.995
 FEW = 0.01  # share of list entries whose change ends the refinement
 
@@ -203,25 +203,26 @@ def _refined(graph: DataFrame, points: DataFrame, threshold: float) -> DataFrame
             .select("centre", "part", "node", "component", "vector").mapInArrow(compare, _EDGES))
 
 
-def _audit(grouped: DataFrame, n: int, threshold: float, turn: int, work: Workspace) -> tuple[float, DataFrame]:
+def _audit(grouped: DataFrame, graph: DataFrame, n: int, threshold: float, turn: int, work: Workspace) -> tuple[float, DataFrame]:
     """The mean share of a vector's true links that lie inside its group, and links between groups.
 
-    Vectors are drawn and compared with all others until LINKED of them have links, or none
-    is left.  Each turn draws others.
+    Half of the vectors are drawn from all, half from those near the threshold, where links are
+    most easily missed.  Each turn draws others.  Up to AUDITED / 2 vectors are all compared.
     """
-    slices = max(1, -(-n // AUDITED))
-    drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(slices))
-    done, shares, tables = 0, [], []
-    while done < slices and len(shares) < LINKED:
-        some = min(max(1, done), 16, slices - done)
-        chosen = grouped.where(drawn.between(done, done + some - 1)).select("node", "component", "vector").toArrow()
-        done += some
-        if len(chosen):
-            tables.append(work.save(_true_links(grouped, chosen.combine_chunks(), threshold), f"audit-{done}"))
-            inside = F.sum(F.col("n") * F.col("inside").cast("int"))
-            shares += [r["share"] for r in tables[-1].groupBy("a").agg((inside / F.sum("n")).alias("share")).collect()]
-    lost = reduce(DataFrame.union, tables).where("NOT inside").select("a", "b")
-    return (float(np.mean(shares)) if shares else 1.0), lost
+    draw = lambda of: F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(max(1, -(-of // (AUDITED // 2))))) == 0
+    close = work.save(graph.groupBy(F.col("a").alias("node")).agg(F.max("cosine").alias("nearest"))
+                      .where(F.abs(F.col("nearest") - threshold) <= MARGIN).select("node"), "close")
+    nodes = grouped.where(draw(n)).select("node").union(close.where(draw(close.count()))).distinct()
+    chosen = grouped.join(nodes, "node", "left_semi").select("node", "component", "vector").toArrow()
+    if not len(chosen):
+        return 1.0, graph.select("a", "b").limit(0)
+    found = work.save(_true_links(grouped, chosen.combine_chunks(), threshold), "audit")
+    inside = F.sum(F.col("n") * F.col("inside").cast("int")) / F.sum("n")
+    linked, recall, spread = found.groupBy("a").agg(inside.alias("share")).agg(
+        F.count("*"), F.coalesce(F.avg("share"), F.lit(1.0)), F.coalesce(F.stddev("share"), F.lit(0.0))).first()
+    logging.getLogger(__name__).info("Recall %.4f, standard error %.4f, from %d linked vectors of %d",
+                                     recall, spread / max(linked, 1) ** 0.5, linked, len(chosen))
+    return recall, found.where("NOT inside").select("a", "b")
 
 
 def _true_links(grouped: DataFrame, chosen: pa.Table, threshold: float) -> DataFrame:
@@ -345,7 +346,7 @@ def _linked(points: DataFrame, size: int, n: int, threshold: float) -> DataFrame
         before, grouped = grouped, _grouped(points, links)
         joined = _n_groups(before) > _n_groups(grouped)
         if not joined or not _full(graph, threshold):
-            recall, lost = _audit(grouped, n, threshold, turn, work)
+            recall, lost = _audit(grouped, graph, n, threshold, turn, work)
             if not lost.isEmpty():
                 links = links.union(lost)
                 grouped = _grouped(points, links)

@@ -103,7 +103,8 @@ def test_audit_sees_rare_lost_links(spark):
     rows = random.normal(size=(2000, 16))
     rows[1990:] = rows[:10] * 2 + random.normal(size=(10, 16)) * 0.01
     grouped = spark.createDataFrame([(i, i, v.tobytes()) for i, v in enumerate(rows)], "node long, component long, vector binary")
-    recall, lost = vectors._audit(grouped, 2000, 0.95, 0, vectors.Workspace(spark, "audit"))
+    graph = spark.createDataFrame([], "a long, b long, cosine double")
+    recall, lost = vectors._audit(grouped, graph, 2000, 0.95, 0, vectors.Workspace(spark, "audit"))
     assert recall == 0 and {tuple(sorted(r)) for r in lost.collect()} == {(i, 1990 + i) for i in range(10)}
 
 
