@@ -168,11 +168,11 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 
 def approx_distinct_surnames(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Counted apart: beside an exact distinct count, every passenger would carry a sketch of surnames.
     rows = _all_rows(spark, data_dir)
-    return (rows.groupBy("pclass")
-            .agg(F.approx_count_distinct(last_name("name"), 0.01).alias("approx_surnames"),
-                 F.count_distinct("passenger_id").alias("n_rows")))
-
+    surnames = rows.groupBy("pclass").agg(F.approx_count_distinct(last_name("name"), 0.01).alias("approx_surnames"))
+    sizes = rows.groupBy(F.col("pclass").alias("class")).agg(F.count_distinct("passenger_id").alias("n_rows"))
+    return surnames.join(sizes, F.col("pclass").eqNullSafe(F.col("class"))).select("pclass", "approx_surnames", "n_rows")
 
 
 # ---------------------------------------------------------------- statements of the results

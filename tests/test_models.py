@@ -100,6 +100,20 @@ def test_approx_distinct_within_error(spark, sf_dir):
         assert abs(r["approx_surnames"] - exact[r["pclass"]]) <= 0.05 * exact[r["pclass"]]
 
 
+def test_surname_sketches_are_kept_per_class_alone(spark, tmp_path):
+    """Made-up passengers, one without a class and one repeated."""
+    from keelson.plans.profiles import approx_distinct_surnames
+    rows = [(1, 1, "A, Mr. X"), (1, 1, "A, Mr. X"), (2, 1, "B, Mr. X"), (3, None, "C, Mr. X"), (4, 2, "A, Mr. Y")]
+    table = spark.createDataFrame(rows, "passenger_id long, pclass long, name string").selectExpr(
+        "*", "'male' AS sex", "1D AS age", "0L AS sibsp", "0L AS parch", "'t' AS ticket", "1D AS fare", "'c' AS cabin", "'S' AS embarked")
+    for name in ("train", "test"):
+        table.write.parquet(f"{tmp_path}/{name}_passengers.parquet")
+    out = approx_distinct_surnames(spark, str(tmp_path))
+    assert {tuple(r) for r in out.collect()} == {(1, 2, 2), (None, 1, 1), (2, 1, 1)}
+    plan = out._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in plan if "approx_count_distinct" in line and "passenger_id" in line]
+
+
 @pytest.mark.parametrize("job", ["approx_age_fill"])
 def test_approx_age_fill_keeps_known(spark, sf_dir, job):
     from keelson.plans import imputation
