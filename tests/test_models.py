@@ -295,3 +295,15 @@ def test_schema_profile_counts_every_column(spark, small_dir):
     assert list(got.column_name) == list(raw.columns) and list(got.ordinal) == list(range(1, raw.shape[1] + 1))
     assert list(got.n_non_null) == list(raw.notna().sum()) and (got.n_rows == len(raw)).all()
     assert list(got.data_type)[:5] == ["bigint", "bigint", "bigint", "string", "string"] and list(got.data_type)[-1] == "timestamp_ntz"
+
+
+def test_shared_key_encoding_carries_only_what_it_needs(spark):
+    """A family seen in both tables gets its rate; names and cabins are not shuffled along."""
+    from keelson.plans.encoding import shared_key_features
+    schema = "passenger_id long, survived long, name string, sibsp long, parch long, ticket string, cabin string"
+    train = spark.createDataFrame([(1, 1, "Made, Mrs. Up", 1, 0, "A", "C1"), (2, 0, "Other, Mr. One", 0, 0, "B", None)], schema)
+    test = spark.createDataFrame([(3, 0, "Made, Mr. Up", 1, 0, "A", "C1")], schema).drop("survived")
+    found = shared_key_features(train, test)
+    assert not {"name", "cabin", "sibsp", "parch"} & set(found.columns)
+    assert {r["passenger_id"]: (r["survival_rate"], r["survival_rate_na"]) for r in found.collect()} == \
+        {1: (1.0, 1.0), 2: (0.5, 0.0), 3: (1.0, 1.0)}
