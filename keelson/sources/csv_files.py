@@ -9,6 +9,11 @@ brought together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,13 +25,31 @@ _INTEGER = r"^[+-]?[0-9]{1,18}$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _with_earlier_blocks(lines: DataFrame, running: str, amount: str) -> DataFrame:
-    """Add the sums of ``amount`` over a file's earlier blocks to ``running``, a running total inside each block."""
-    # One row per block, a block being many megabytes.
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (lines.groupBy("file", "block").agg(F.sum(amount).alias("sum"))
-               .select("file", "block", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("carried")))
-    return lines.join(carried, ["file", "block"]).withColumn(running, F.col(running) + F.col("carried")).drop("carried")
+def _count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add running counts over the lines of each block, which a task reads in order.
+
+    ``until`` counts the quotes up to a line's end.  ``opened_0`` and ``opened_1`` count the lines so far that
+    begin a record and do not end it, if the block starts outside quotes and if it starts inside them.
+    """
+    block, totals = None, np.zeros(3, np.int64)
+    for batch in batches:
+        if not len(batch):
+            continue
+        files, starts = batch["file"].dictionary_encode(), batch["block"].to_numpy()
+        codes, names = files.indices.to_numpy(), files.dictionary.to_pylist()
+        firsts = np.flatnonzero(np.r_[True, (codes[1:] != codes[:-1]) | (starts[1:] != starts[:-1])])
+        quotes = pc.count_substring(batch["value"], '"').to_numpy().astype(np.int64)
+        counts, header = np.empty((3, len(batch)), np.int64), np.zeros(len(batch), bool)
+        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+            if block != (names[codes[first]], starts[first]):
+                block, totals = (names[codes[first]], starts[first]), np.zeros(3, np.int64)
+                header[first] = starts[first] == 0
+            until = totals[0] + np.cumsum(quotes[first:end])
+            odd, odd_before = until % 2 == 1, (until - quotes[first:end]) % 2 == 1
+            counts[:, first:end] = until, totals[1] + np.cumsum(odd & ~odd_before), totals[2] + np.cumsum(odd_before & ~odd)
+            totals = counts[:, end - 1].copy()
+        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, [quotes, *counts, header])],
+                                         [*batch.schema.names, "quotes", "until", "opened_0", "opened_1", "header"])
 
 
 def csv_records(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
@@ -35,19 +58,24 @@ def csv_records(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataF
     Blank lines between records are left out, and so is a carriage return or a byte-order mark
     that belongs to the file and not to a field.
     """
-    inside = Window.partitionBy("file", "block").orderBy("line")
     lines = (spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(path)
              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("line"))
-             .withColumn("quotes", F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit(""))))
-             .withColumns({"until": F.sum("quotes").over(inside),
-                           "header": (F.col("block") == 0) & (F.row_number().over(inside) == 1)}))
+                     F.monotonically_increasing_id().alias("line")))
     # Written once: a second read could cut the files into other blocks.
-    lines = _with_earlier_blocks(materialise(lines), "until", "quotes")
-    lines = lines.withColumns({"starts": (F.col("until") - F.col("quotes")) % 2 == 0, "ends": F.col("until") % 2 == 0})
-    broken = lines.where("NOT (starts AND ends)").withColumn("opens", F.col("starts").cast("int"))
-    broken = _with_earlier_blocks(broken.withColumn("number", F.sum("opens").over(inside)), "number", "opens")
-    joined = (broken.groupBy("file", "number")
+    lines = materialise(lines.mapInArrow(_count_quotes, "value string, file string, block long, line long, quotes long, "
+                                                        "until long, opened_0 long, opened_1 long, header boolean"))
+    # One row per block, a block being many megabytes.
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda amount: F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    opened = F.when(F.col("inside") == 0, F.col("opened_0")).otherwise(F.col("opened_1"))
+    blocks = (lines.groupBy("file", "block").agg(*[F.max(c).alias(c) for c in ("until", "opened_0", "opened_1")])
+              .withColumn("inside", before("until") % 2).withColumn("opened", opened)
+              .select("file", "block", "inside", before("opened").alias("opened_before")))
+    lines = lines.join(F.broadcast(blocks), ["file", "block"]).withColumns({
+        "starts": (F.col("until") - F.col("quotes") + F.col("inside")) % 2 == 0,
+        "ends": (F.col("until") + F.col("inside")) % 2 == 0,
+        "number": opened + F.col("opened_before")})
+    joined = (lines.where("NOT (starts AND ends)").groupBy("file", "number")
               .agg(F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines"), F.max("header").alias("header"))
               .select(F.array_join("lines.value", "\n").alias("record"), "header"))
     records = lines.where("starts AND ends").select(F.col("value").alias("record"), "header").unionByName(joined)

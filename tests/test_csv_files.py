@@ -3,9 +3,10 @@
 import csv
 import random
 
+import pyarrow as pa
 import pytest
 
-from keelson.sources.csv_files import read_csv_folder
+from keelson.sources.csv_files import _count_quotes, read_csv_folder
 
 
 @pytest.fixture
@@ -45,3 +46,15 @@ def test_folders_that_are_no_table(spark, tmp_path):
     (tmp_path / "b.csv").write_text("y,x\n1,2\n")
     with pytest.raises(ValueError, match="differ"):
         read_csv_folder(spark, str(tmp_path))
+
+
+def test_quotes_are_counted_while_lines_stream_by():
+    """One small batch after the other, whatever the block's size; a new block starts from nothing."""
+    made = [("a", 0, 'x,"'), ("a", 0, '"'), ("a", 0, 'y,"'), ("a", 9, '",1'), ("a", 9, "2"), ("b", 0, 'z,"'), ("b", 0, 'z"')]
+    lines = pa.table({"value": [v for *_, v in made], "file": [f for f, *_ in made], "block": [b for _, b, _ in made]})
+    for size in (1, 2, 7):
+        out = pa.Table.from_batches(list(_count_quotes(iter(lines.to_batches(max_chunksize=size)))))
+        assert out["until"].to_pylist() == [1, 2, 3, 1, 1, 1, 2]
+        assert out["opened_0"].to_pylist() == [1, 1, 2, 1, 1, 1, 1]
+        assert out["opened_1"].to_pylist() == [0, 1, 1, 0, 0, 0, 1]
+        assert out["header"].to_pylist() == [True, False, False, False, False, True, False]
