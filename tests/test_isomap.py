@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.base import fit_chain, materialise
 from keelson.operators.encoders import Standardise
-from keelson.operators.isomap import Isomap, landmark_axes
+from keelson.operators.isomap import Isomap, NodeBoxes, landmark_axes, nearest
 from keelson.operators.stages import row_stage
 from keelson.plans.models import NUMERIC_FEATURES, isomap_embedding
 from keelson.sources.tables import passengers
@@ -96,3 +96,15 @@ def test_few_points(spark):
         Isomap(["x"]).fit(one.limit(0))
     mean, axes = landmark_axes(np.zeros((1, 1)), 3)
     assert axes.shape == (1, 3) and not mean.any()
+
+
+@pytest.mark.parametrize("n_nodes", [3, 40, 5_000])
+def test_nearest_nodes_are_found_in_boxes(n_nodes):
+    draw = np.random.default_rng(3)
+    nodes, points = draw.normal(size=(n_nodes, 5)), draw.normal(size=(300, 5)) * draw.choice([1, 20], (300, 1))
+    nodes[:, 2] = np.maximum(nodes[:, 2], 0)
+    near, length = NodeBoxes(nodes, 16).nearest(points, 5)
+    _, shortest = nearest(points, nodes, 5)
+    np.testing.assert_allclose(np.sort(length), np.sort(shortest))
+    np.testing.assert_allclose(length, np.sqrt(((points[:, None] - nodes[near]) ** 2).sum(axis=2)))
+    assert all(len(set(row)) == min(5, n_nodes) for row in near.tolist())
